@@ -13,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+import uuid
+
+from celltally import __version__
 from celltally import functions as fn
 from celltally.operators import checks, relational
-from celltally.plans import marts, staging, warehouse
+from celltally.plans import ingest, inference, marts, staging, warehouse
 from celltally.plans.raw import (
+    ARCHIVES,
     AREA_CODES,
     INDICATORS,
     MUNICIPALITIES,
@@ -25,8 +30,16 @@ from celltally.plans.raw import (
     read_raw,
 )
 from celltally.plans.workspace import work_folder
+from celltally.sources import archives as arc
 from celltally.sources import storage
-from celltally.sources.sinks import materialize, table_replace, TABLE
+from celltally.sources.delimited import (
+    DIMENSION_NULL_TOKENS,
+    STATION_NULL_TOKENS,
+    clean_header,
+    null_tokens,
+    read_members,
+)
+from celltally.sources.sinks import TABLE, materialize, parquet_sink, table_replace, write_if_absent
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -362,3 +375,184 @@ def table_replace_area_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace ``raw.areas_locais`` with the area-code rows; read it back."""
     location = work_folder(spark, source_dir, "raw", "areas_locais")
     return table_replace(read_raw(spark, source_dir, AREA_CODES), "areas_locais", location, database="raw")
+
+
+# --- sources and ingestion ----------------------------------------------------
+
+
+def _archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, ARCHIVES)
+
+
+def _landing(spark: SparkSession, source_dir: str, refresh: bool = False) -> ingest.Landing:
+    """Ingestion folder keyed by the input folder, the archive listing
+    (path, size, time) and the package version, so a changed landing area or
+    a new release never reuses stale outputs."""
+    listing = (
+        _archives(spark, source_dir)
+        .select("path", "length", F.col("modified_at").cast("string").alias("t"))
+        .distinct()
+        .orderBy("path", "length", "t")
+        .collect()
+    )
+    digest = hashlib.sha1(repr((__version__, [tuple(r) for r in listing])).encode()).hexdigest()[:12]
+    return ingest.Landing(work_folder(spark, source_dir, "landing", digest), refresh)
+
+
+def zip_member_select(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The member to read from every source archive."""
+    return arc.zip_member_select(_archives(spark, source_dir))
+
+
+def zip_member_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpack every selected member into a staging folder; the manifest."""
+    archives = _archives(spark, source_dir)
+    dest = storage.join(_landing(spark, source_dir).root, "extracted", "selected")
+    manifest = arc.zip_member_extract(archives, arc.zip_member_select(archives), dest)
+    return manifest.select("path", "member", "file_path", "bytes", "crc32")
+
+
+def _csv_headers(spark: SparkSession, source_dir: str, kinds=None) -> DataFrame:
+    archives = _archives(spark, source_dir)
+    if kinds is None:
+        listing = arc.list_members(archives)
+        members = listing.filter(F.lower("member").endswith(".csv")).select("path", "member")
+    else:
+        members = None
+        for kind in kinds:
+            part = arc.members_by_kind(archives, kind)
+            members = part if members is None else members.unionByName(part)
+    return arc.member_headers(archives, members)
+
+
+def _names_table(rows: list[tuple], final: str) -> tuple[list, str]:
+    return rows, f"path string, member string, position int, raw_name string, {final} string"
+
+
+def normalize_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every CSV header name of every archive, cleaned (no dedup)."""
+    # Header lines are metadata (one short row per member), cleaned as names.
+    rows = [
+        (r.path, r.member, i + 1, raw_name, fn.normalize_name(raw_name))
+        for r in _csv_headers(spark, source_dir).collect()
+        for i, raw_name in enumerate(r.header)
+    ]
+    return spark.createDataFrame(*_names_table(rows, "clean_name"))
+
+
+def _dimension_headers(spark: SparkSession, source_dir: str) -> list[tuple[str, str, list[str]]]:
+    """Raw header cells of the area-code member and the municipality sheet."""
+    archives = _archives(spark, source_dir)
+    out = [(r.path, r.member, list(r.header)) for r in _csv_headers(spark, source_dir, [arc.AREA_CODES]).collect()]
+    _, sheet = ingest.sheet_headers(spark, archives)
+    out += [(path, arc.MUNICIPALITY_MEMBER, header) for path, header in sheet]
+    return out
+
+
+def dedupe_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header names of both dimension files, cleaned and made unique."""
+    rows = []
+    for path, member, header in _dimension_headers(spark, source_dir):
+        for i, (raw_name, final) in enumerate(zip(header, fn.dedupe_names(header))):
+            rows.append((path, member, i + 1, raw_name, final))
+    return spark.createDataFrame(*_names_table(rows, "final_name"))
+
+
+def select_existing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine wanted area-code columns present in the cleaned header."""
+    headers = _csv_headers(spark, source_dir, [arc.AREA_CODES]).collect()
+    names = set()
+    for r in headers:
+        names.update(clean_header(r.header))
+    kept = [c for c in ingest.AREA_COLUMNS if c in names]
+    return spark.createDataFrame([(i + 1, c) for i, c in enumerate(kept)], "position int, column_name string")
+
+
+def rename_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Output columns of the municipality sheet and the header name each
+    comes from; a missing required column fails the job."""
+    _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
+    rows = []
+    for _path, header in headers[:1]:
+        names = fn.dedupe_names(header)
+        missing = [c for c in ingest.SHEET_REQUIRED if c not in names]
+        if missing:
+            raise RuntimeError(f"municipality sheet lacks columns {missing}")
+        sources = {ingest.SHEET_RENAMES.get(c, c): c for c in ingest.SHEET_REQUIRED}
+        rows = [(i + 1, c, sources[c]) for i, c in enumerate(ingest.SHEET_COLUMNS)]
+    return spark.createDataFrame(rows, "position int, column_name string, source_name string")
+
+
+def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required municipality-sheet columns missing from its header."""
+    _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
+    missing = set()
+    for _path, header in headers:
+        names = set(fn.dedupe_names(header))
+        missing.update(c for c in ingest.SHEET_REQUIRED if c not in names)
+    return spark.createDataFrame([(c,) for c in sorted(missing)], "missing_column string")
+
+
+def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data rows and kept columns of the area-code member, and whether both
+    are above zero."""
+    rows, kept = ingest.area_code_rows(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+    counted = rows.agg(F.count(F.lit(1)).alias("data_rows"))
+    return counted.select(
+        "data_rows",
+        F.lit(len(kept)).cast("int").alias("kept_columns"),
+        ((F.col("data_rows") > 0) & F.lit(len(kept) > 0)).alias("passed"),
+    )
+
+
+def infer_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Types inferred from all values of every station-file column."""
+    archives = _archives(spark, source_dir)
+    landing = _landing(spark, source_dir)
+    manifest = ingest.unpack(archives, arc.STATIONS, landing)
+    text = read_members(spark, manifest)
+    raw_names = list(manifest[0]["header"]) if manifest else []
+    return inference.infer_types(null_tokens(text, STATION_NULL_TOKENS), raw_names)
+
+
+def parquet_sink_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw indicator rows as zstd Parquet to a new folder and read
+    them back."""
+    path = work_folder(spark, source_dir, "parquet_sink", uuid.uuid4().hex)
+    parquet_sink(read_raw(spark, source_dir, INDICATORS), path)
+    return spark.read.parquet(path)
+
+
+def ingest_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_indicators(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+
+
+def ingest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_stations(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+
+
+def ingest_area_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_area_codes(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+
+
+def ingest_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_municipalities(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+
+
+def collect_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all four raw tables from the archives; rows per raw table."""
+    return ingest.collect_sources(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+
+
+def collect_and_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the archives, then build, check and publish every model over
+    the freshly loaded raw tables."""
+    landing = _landing(spark, source_dir)
+    archives = _archives(spark, source_dir)
+    raw = RawTables(
+        municipalities=ingest.ingest_municipalities(spark, archives, landing),
+        area_codes=ingest.ingest_area_codes(spark, archives, landing),
+        stations=ingest.ingest_stations(spark, archives, landing),
+        indicators=ingest.ingest_indicators(spark, archives, landing),
+    )
+    return warehouse.build_warehouse(spark, raw, storage.join(landing.root, "tables"))
