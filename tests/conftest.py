@@ -54,3 +54,10 @@ def spark():
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def golden(spark):
+    from tests.golden import golden_raw
+
+    return golden_raw(spark)
