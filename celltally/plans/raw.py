@@ -22,9 +22,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer input splits than the session has cores a
+    round-robin spread, so the row-wise cleaning that follows uses every
+    core. A large table already has far more splits than cores and is left
+    as is; Catalyst still pushes filters and column pruning below the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table of ``folder`` as a DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_narrow_scan(spark.read.parquet(table_path(folder, name)))
 
 
 @dataclass(frozen=True)
