@@ -33,13 +33,12 @@ from celltally.plans.workspace import work_folder
 from celltally.sources import archives as arc
 from celltally.sources import storage
 from celltally.sources.delimited import (
-    DIMENSION_NULL_TOKENS,
     STATION_NULL_TOKENS,
     clean_header,
     null_tokens,
     read_members,
 )
-from celltally.sources.sinks import TABLE, materialize, parquet_sink, table_replace, write_if_absent
+from celltally.sources.sinks import TABLE, materialize, parquet_sink, table_replace
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from celltally.operators import checks
 from celltally.plans import warehouse
 
