@@ -25,12 +25,12 @@ SUITE_SCHEMA = "model string, column_name string, check_name string, failures bi
 @dataclass(frozen=True)
 class Rule:
     """One declared check: ``check_name`` on ``model.column_name``; for the
-    latest-period rule, ``reference`` names the model it is compared with."""
+    latest-period rule, ``compared_with`` names the model it is compared with."""
 
     model: str
     column_name: str
     check_name: str
-    reference: str | None = None
+    compared_with: str | None = None
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -143,7 +143,7 @@ def rules_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
         elif rule.check_name == LATEST_PERIOD:
             parts.append(
                 latest_period_failures(
-                    models[rule.model], models[rule.reference], rule.model, rule.column_name
+                    models[rule.model], models[rule.compared_with], rule.model, rule.column_name
                 )
             )
     out = parts[0]

@@ -62,7 +62,7 @@ def _rules() -> list[Rule]:
     }
     rules = [Rule(m, c, NOT_NULL) for m, cols in not_null.items() for c in cols]
     rules += [Rule(STAGE_MUNICIPALITIES, "cod_ibge", UNIQUE), Rule(STAGE_AREA_CODES, "cod_ibge", UNIQUE)]
-    rules.append(Rule(INDICATORS_BY_CITY, "mesdatper", LATEST_PERIOD, reference=STAGE_INDICATORS))
+    rules.append(Rule(INDICATORS_BY_CITY, "mesdatper", LATEST_PERIOD, compared_with=STAGE_INDICATORS))
     return rules
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<job>.sql`` file in this folder is a DuckDB query over the raw tables
 (registered as views under their table names) that computes the same result

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL returns.
+"""Each job with stating SQL returns exactly what the SQL returns.
 
 The SQL (DuckDB, over the raw Parquet tables) states each result
 independently of the Spark plan; comparison ignores row order. Where the
