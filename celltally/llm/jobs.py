@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.llm import mixing, neighbours, passages, quality, severity, sharding, warc
+from celltally.llm import language_model, mixing, neighbours, passages, quality, severity, sharding, similar, warc
 from celltally.llm.shared import table
 
 
@@ -32,6 +32,11 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.mix(docs.select("doc_id", "source", "text")).drop("text")
 
 
+def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies: at least 80 % of the five-word shingles in common."""
+    return similar.group_similar(table(spark, source_dir, "documents"))
+
+
 def grade_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's expected severity of toxic language."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
@@ -65,3 +70,10 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
     )
     return sharding.shuffle_into_shards(rows, 8).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability under a language model that has not seen a seventh of them."""
+    docs = table(spark, source_dir, "documents")
+    scores = language_model.score_texts(docs, _fold(7) != 2)
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -89,10 +89,15 @@ def schedule(units: DataFrame) -> DataFrame:
     )
 
 
+def text_size(text: str) -> Column:
+    """Bytes of a text in UTF-8 plus one; one for null."""
+    return F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("bigint") + 1
+
+
 def mix(
     docs: DataFrame,
-    source: str = "source",
-    text: str = "text",
+    source: str | Column = "source",
+    size: Column | None = None,
     units: DataFrame | None = None,
     block_bytes: int = 1 << 16,
     buckets: int = 256,
@@ -111,19 +116,21 @@ def mix(
 
     ``units`` (source, units) sets the weights, by default ``units_by_size``. All
     documents stay. A null source is a source of its own, a source without units
-    comes after the mix with slot null, and an empty text weighs one byte.
+    comes after the mix with slot null. ``size`` is what a document weighs, by default the
+    bytes of its ``text`` plus one.
     Columns named ``mix_slot`` or ``mix_offset`` are replaced.
     """
     docs = docs.drop("mix_slot", "mix_offset")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    size = F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long") + 1
+    source = F.col(source) if isinstance(source, str) else source
+    size = text_size("text") if size is None else size
     key = F.xxhash64(F.lit(seed), *columns)
     rows = docs.select(
-        F.struct(*columns).alias("_row"), F.col(source).alias("_source"), size.alias("_size"), key.alias("_key"),
+        F.struct(*columns).alias("_row"), source.alias("_source"), size.alias("_size"), key.alias("_key"),
         F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"),
     )
     totals = (
-        docs.select(F.col(source).alias("source"), F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket"), size.alias("size"))
+        docs.select(source.alias("source"), F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket"), size.alias("size"))
         .groupBy("source", "bucket")
         .agg(F.sum("size").alias("size"))
     )

@@ -19,7 +19,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read again: its rows survive lost
     executors and are never computed twice."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    # Rows may be large: look at the size of a row group after every few of them.
+    df.write.option("parquet.block.size.row.check.min", 4).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

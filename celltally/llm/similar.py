@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltally.llm.batches import grouped
 from celltally.llm.components import connected_components
 from celltally.llm.shared import stored
 from celltally.llm.words import BLANK_SEPARATED, mix, shingles, split_words, text_runs
@@ -157,7 +158,7 @@ def _block_pairs(entries: DataFrame, points: DataFrame, percent: int) -> DataFra
     kind = entries.schema["id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in grouped(batches, ["key", "i", "j"]):
             vectors = np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in block.column("counts")]).astype(np.int64)
             ids = block.column("id")
             label = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
@@ -168,28 +169,6 @@ def _block_pairs(entries: DataFrame, points: DataFrame, percent: int) -> DataFra
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each (key, i, j) together, from batches sorted by them."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        codes = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("key", "i", "j")], axis=1)
-        if kept:
-            last = [kept[-1].column(c)[-1].as_py() for c in ("key", "i", "j")]
-            if (codes[0] != last).any():
-                yield pa.Table.from_batches(kept)
-                kept = []
-        cuts = np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1
-        for a, b in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
-            kept.append(batch.slice(a, b - a))
-            if b < batch.num_rows:
-                yield pa.Table.from_batches(kept)
-                kept = []
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``docs``.
 
