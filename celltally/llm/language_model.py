@@ -60,6 +60,27 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, len(values)])
 
 
+def _places(keys: np.ndarray) -> np.ndarray:
+    """The order of ``keys``, with each place packed below the leading bits of its
+    key: numbers sort several times faster than their places do."""
+    bits = np.uint64(len(keys).bit_length())
+    packed = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = keys[order]
+    # Two keys that differ in their last bits only may stand in the wrong order.
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(keys)
+
+
+def _order(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The order by word and class."""
+    by_word = _places(words)
+    first, size = _runs(words[by_word])
+    both = np.repeat(np.arange(len(first), dtype=np.uint64) * np.uint64(CLASSES), size) + classes[by_word].astype(np.uint64)
+    free = np.uint64(max(0, 63 - (CLASSES * (len(first) + 1)).bit_length()))
+    return by_word[_places(both << free)]
+
+
 def _count_table(docs: DataFrame, parts: int) -> DataFrame:
     """One row for each part: its words and how often each follows each class."""
 
@@ -77,7 +98,7 @@ def _count_table(docs: DataFrame, parts: int) -> DataFrame:
         }
 
     def merged(words, classes, counts):
-        order = np.lexsort((classes, words))
+        order = _order(words, classes)
         words, classes, counts = words[order], classes[order], counts[order]
         new = np.r_[True, (words[1:] != words[:-1]) | (classes[1:] != classes[:-1])]
         first = np.flatnonzero(new)
@@ -139,13 +160,13 @@ class _Seating:
         new_weight = all_.strength + all_.discount * all_.tables[self.classes]
         base = 1 / (all_.types + 1)
         share = self.word_counts / max(1, all_.tokens)
-        tables = np.zeros(len(self.counts))
+        order = _largest_first(self.counts)
         self.mean_tables, self.mean_share = np.zeros(len(self.counts)), np.zeros(len(self.words))
         for sweep in range(SWEEPS):
-            tables = _seat(self.counts, new_weight * np.repeat(share, self.contexts), all_.discount, draw)
+            tables = _seat(self.counts, new_weight * np.repeat(share, self.contexts), all_.discount, draw, order)
             parents = np.add.reduceat(tables, self.word_first)
             parent_new = (all_.strength + all_.parent_discount * all_.parent_tables) * base
-            parent_tables = _seat(parents, np.full(len(parents), parent_new), all_.parent_discount, draw)
+            parent_tables = _seat(parents, np.full(len(parents), parent_new), all_.parent_discount, draw, _largest_first(parents))
             share = (parents - all_.parent_discount * parent_tables + parent_new) / (all_.strength + max(all_.parent_customers, 1))
             if sweep >= BURN_IN:
                 self.mean_tables += tables / (SWEEPS - BURN_IN)
@@ -153,11 +174,19 @@ class _Seating:
         self.tables, self.parents, self.parent_tables = tables, parents, parent_tables
 
 
-def _seat(customers: np.ndarray, new: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
+def _largest_first(customers: np.ndarray) -> np.ndarray:
+    """Places with two customers or more; a single one always has a table."""
+    several = np.flatnonzero(customers > 1)
+    return several[np.argsort(-customers[several])]
+
+
+def _seat(
+    customers: np.ndarray, new: np.ndarray, discount: float, draw: np.random.Generator, order: np.ndarray
+) -> np.ndarray:
     """Tables after seating ``customers`` one by one: the next one opens a table
     with chance new / (new + seated - discount * tables). From the 64th on, small
     blocks of customers are seated together."""
-    order = np.argsort(-customers, kind="stable")
+    out = np.ones(len(customers))
     c, a = customers[order].astype(np.int64), new[order]
     tables = np.ones(len(c))
     seated, size = 1, 1
@@ -170,7 +199,6 @@ def _seat(customers: np.ndarray, new: np.ndarray, discount: float, draw: np.rand
             tables[:n] += draw.binomial(np.minimum(size, c[:n] - seated), chance)
         seated += size
         size = max(1, seated // 32) if seated >= 64 else 1
-    out = np.empty(len(c))
     out[order] = tables
     return out
 
@@ -242,7 +270,7 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
             block = (task << 32) + i
             tokens, classes, owner = _tokens(run.column("text"))
             lengths = np.bincount(owner, minlength=run.num_rows).astype(np.uint32)
-            order = np.argsort(tokens, kind="stable")
+            order = _order(tokens, classes)
             tokens, classes, owner = tokens[order], classes[order], owner[order].astype(np.uint32)
             first, n = _runs(_part(tokens, parts))
             found = [(-1, i, b"", b"", b"", lengths.tobytes())]

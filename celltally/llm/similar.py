@@ -29,7 +29,8 @@ BANDS, BAND_ROWS = 40, 4
 TILE, LEAF = 4096, 32
 #: Ids up to this number are sent to all tasks to pick texts; more are joined.
 MOST_SENT = 2_000_000
-STAR_ROUNDS = 3
+#: Members that each group of near copies is first compared with.
+CENTRES = 3
 
 _draw = np.random.default_rng(7)
 _MULTIPLY = _draw.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -39,10 +40,10 @@ _FLIP = _draw.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 def _block_keys(items: np.ndarray) -> np.ndarray:
     low = (items >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_FLIP), np.iinfo(np.uint32).max, np.uint32)
-    for a in range(0, len(low), 2048):
-        x = (low[a : a + 2048] ^ _FLIP[:, None]) * _MULTIPLY[:, None]
-        x ^= x >> np.uint32(15)
-        np.minimum(least, (x * np.uint32(0x2C1B3C6D)).min(axis=1), out=least)
+    for a in range(0, len(low), 512):  # small enough to stay in the cache
+        x = low[a : a + 512] ^ _FLIP[:, None]
+        x *= _MULTIPLY[:, None]
+        np.minimum(least, x.min(axis=1), out=least)
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in least.reshape(BANDS, BAND_ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -189,30 +190,21 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size
 
     entries = reps.select(F.explode("keys").alias("key"), "id")
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    entries = stored(entries.join(crowded, "key").withColumn("component", F.col("id")), "blocks")
+    entries = stored(entries.join(crowded, "key"), "blocks")
     sets = _shingle_sets(docs, entries.select("id").distinct(), key, text, size)
 
-    links = None
-    for round_ in range(STAR_ROUNDS + 1):
-        if round_ < STAR_ROUNDS:
-            order = F.xxhash64("id", F.lit(round_))
-            centre = entries.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("c"))
-            pairs = entries.join(centre, "key").where("component <> c.component")
-            pairs = pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
-        else:
-            pairs = _block_pairs(entries, points.select("id", "counts"), percent)
-        found = _verified(pairs, sets, percent)
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "components")
-        if round_ == STAR_ROUNDS:
-            break
-        # Blocks within one component have nothing left to find.
-        named_again = entries.drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        named_again = named_again.withColumn("component", F.coalesce("component", "id"))
-        split = named_again.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        entries = stored(named_again.join(split.where("low < high").select("key"), "key"), "blocks")
-        if entries.isEmpty():
-            break
+    order = F.xxhash64("id", F.pmod("key", F.lit(CENTRES)))
+    centre = entries.groupBy("key").agg(F.min_by("id", order).alias("centre"))
+    pairs = entries.join(centre, "key").where("id <> centre")
+    links = _verified(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), sets, percent)
+    groups = stored(connected_components(links), "components")
+
+    # Blocks within one component have nothing left to find.
+    entries = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pairs = _block_pairs(entries.join(split.select("key"), "key"), points.select("id", "counts"), percent)
+    links = links.union(_verified(pairs, sets, percent))
+    groups = stored(connected_components(links), "components")
 
     whole = equal.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     whole = whole.select("n_shingles", "whole", F.coalesce("component", "rep").alias("component_id"))
