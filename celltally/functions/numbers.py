@@ -21,7 +21,7 @@ INT_MAX = 2**31 - 1
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _NAN = r"^\s*(?i:nan)\s*$"
 # An integer written as sign, digits and an optional '.' fraction.
-_ROUNDABLE_INT = r"^\s*([+-]?)(\d+)(\.(\d+))?\s*$"
+_ROUNDABLE_INT = r"^([+-]?)(\d+)(\.(\d+))?\z"
 
 
 def parse_decimal_comma(col: ColumnOrName) -> Column:

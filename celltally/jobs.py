@@ -471,8 +471,9 @@ def rename_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Output columns of the municipality sheet and the header name each
     comes from; a missing required column fails the job."""
     _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
-    rows = []
-    for _path, header in headers[:1]:
+    if not headers:
+        raise RuntimeError("the municipality sheet has no header row")
+    for _path, header in headers:
         names = fn.dedupe_names(header)
         missing = [c for c in ingest.SHEET_REQUIRED if c not in names]
         if missing:
@@ -485,7 +486,7 @@ def rename_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Required municipality-sheet columns missing from its header."""
     _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
-    missing = set()
+    missing = set() if headers else set(ingest.SHEET_REQUIRED)
     for _path, header in headers:
         names = set(fn.dedupe_names(header))
         missing.update(c for c in ingest.SHEET_REQUIRED if c not in names)
@@ -510,7 +511,8 @@ def infer_types(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = _landing(spark, source_dir)
     manifest = ingest.unpack(archives, arc.STATIONS, landing)
     text = read_members(spark, manifest)
-    raw_names = list(manifest[0]["header"]) if manifest else []
+    raw_names = {clean: raw for m in manifest for raw, clean in zip(m["header"], clean_header(m["header"]))}
+    raw_names = [raw_names[c] for c in text.columns] if manifest else []
     return inference.infer_types(null_tokens(text, STATION_NULL_TOKENS), raw_names)
 
 
@@ -538,15 +540,16 @@ def ingest_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_municipalities(spark, _archives(spark, source_dir), _landing(spark, source_dir))
 
 
-def collect_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all four raw tables from the archives; rows per raw table."""
-    return ingest.collect_sources(spark, _archives(spark, source_dir), _landing(spark, source_dir))
+def collect_sources(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
+    """Load all four raw tables from the archives; rows per raw table. Earlier
+    outputs are used again unless ``refresh`` is set."""
+    return ingest.collect_sources(spark, _archives(spark, source_dir), _landing(spark, source_dir, refresh))
 
 
-def collect_and_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def collect_and_build(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
     """Load the archives, then build, check and publish every model over
     the freshly loaded raw tables."""
-    landing = _landing(spark, source_dir)
+    landing = _landing(spark, source_dir, refresh)
     archives = _archives(spark, source_dir)
     raw = RawTables(
         municipalities=ingest.ingest_municipalities(spark, archives, landing),

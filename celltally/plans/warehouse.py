@@ -24,7 +24,7 @@ from celltally.operators.checks import LATEST_PERIOD, NOT_NULL, UNIQUE, Rule, ru
 from celltally.plans import marts, staging
 from celltally.plans.raw import RawTables
 from celltally.sources import storage
-from celltally.sources.sinks import TABLE, VIEW, materialize
+from celltally.sources.sinks import TABLE, VIEW, materialize, qualified
 
 STAGE_MUNICIPALITIES = "stage_municipalities"
 STAGE_AREA_CODES = "stage_area_codes"
@@ -197,6 +197,8 @@ def build_warehouse(spark: SparkSession, raw: RawTables, table_root: str) -> Dat
             evaluate([name])
         else:
             spark.catalog.dropTempView(name)
+            # An earlier build may have stored it.
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(spark.catalog.currentDatabase(), name)}")
 
     rows = []
     for r in RULES:

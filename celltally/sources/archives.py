@@ -114,12 +114,12 @@ def list_members(archives: DataFrame) -> DataFrame:
     return archives.select(*_archive_columns(archives)).mapInArrow(listing, LISTING_SCHEMA).distinct()
 
 
-def select_member(listing: DataFrame, suffix_by_path: Column) -> DataFrame:
+def select_member(archives: DataFrame, listing: DataFrame, suffix_by_path: Column) -> DataFrame:
     """Per archive, the first member (in archive order) whose name ends with
     the archive's suffix, case ignored. An archive with no such member fails
     the job."""
     matches = F.lower(F.col("member")).endswith(F.lower(suffix_by_path))
-    paths = listing.select("path").distinct()
+    paths = archives.select("path").distinct()
     first = (
         listing.filter(matches)
         .groupBy("path")
@@ -150,8 +150,8 @@ def zip_member_select(archives: DataFrame, kinds: tuple[SourceKind, ...] = KINDS
     for kind in kinds:
         cond = in_folder("path", kind.folder)
         known = cond if known is None else known | cond
-    listing = list_members(archives.filter(known))
-    return select_member(listing, suffix_for_kinds(kinds))
+    archives = archives.filter(known)
+    return select_member(archives, list_members(archives), suffix_for_kinds(kinds))
 
 
 def zip_member_extract(
@@ -287,16 +287,16 @@ def zip_member_extract(
 
 def members_by_kind(archives: DataFrame, kind: SourceKind) -> DataFrame:
     """``(path, member)`` to read for every archive of one kind."""
-    listing = list_members(of_kind(archives, kind))
-    return select_member(listing, F.lit(kind.suffix))
+    archives = of_kind(archives, kind)
+    return select_member(archives, list_members(archives), F.lit(kind.suffix))
 
 
 def fixed_member(archives: DataFrame, kind: SourceKind, member: str) -> DataFrame:
     """``(path, member)`` for a member named exactly; an archive without it
     fails the job."""
-    listing = list_members(of_kind(archives, kind))
-    paths = listing.select("path").distinct()
-    found = listing.filter(F.col("member") == member).select("path", "member").distinct()
+    archives = of_kind(archives, kind)
+    paths = archives.select("path").distinct()
+    found = list_members(archives).filter(F.col("member") == member).select("path", "member").distinct()
     return paths.join(found, "path", "left").select(
         "path",
         F.when(F.col("member").isNotNull(), F.col("member"))

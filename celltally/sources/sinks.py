@@ -66,7 +66,8 @@ def table_replace(df: DataFrame, table: str, location: str, database: str | None
     spark = df.sparkSession
     if database:
         ensure_database(spark, database)
-    name = qualified(database, table)
+    # By its full name, or a temporary view of that name would be read back.
+    name = qualified(database or spark.catalog.currentDatabase(), table)
     (
         df.write.mode("overwrite")
         .format("parquet")

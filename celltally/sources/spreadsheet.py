@@ -74,7 +74,7 @@ def ods_rows(archives: DataFrame, members: DataFrame) -> DataFrame:
 
         def cell_of(cell):
             kind = cell.get(value_type)
-            paragraphs = [paragraph_text(p) for p in cell.iter(t_p)]
+            paragraphs = [paragraph_text(p) for p in cell.findall(t_p)]
             shown = "\n".join(paragraphs) if paragraphs else None
             if kind is None and not shown:
                 return None

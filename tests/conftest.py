@@ -46,12 +46,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        named = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(named or os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -54,7 +54,7 @@ def test_parse_decimal_comma(spark):
 
 def test_try_cast_int_rounds_half_away_from_zero(spark):
     df = one_column(spark, ["108.5", "1.234", "1,5", "3000000000", "-108.5", "-", "", " 12 ", "0.113", None])
-    assert results(df, fn.try_cast_int("v")) == [109, 1, None, None, -109, None, None, 12, 0, None]
+    assert results(df, fn.try_cast_int("v")) == [109, 1, None, None, -109, None, None, None, 0, None]
 
 
 def test_cast_int_is_strict(spark):
