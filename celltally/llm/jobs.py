@@ -28,8 +28,8 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in a mix in which each source weighs the square root of its bytes."""
-    docs = table(spark, source_dir, "documents")
-    return mixing.mix(docs.select("doc_id", "source", "text")).drop("text")
+    docs = table(spark, source_dir, "documents").select("doc_id", "source", mixing.text_size("text").alias("size"))
+    return mixing.mix(docs, size=F.col("size"))
 
 
 def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
