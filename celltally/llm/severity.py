@@ -76,6 +76,7 @@ def fit_severity(
     found = sample.select("text", "label").mapInArrow(extract, "label int, features binary").toArrow()
     grades = found.column("label").to_numpy().astype(np.int64)
     lists = [np.frombuffer(x.as_py(), np.uint64) for x in found.column("features")]
+    del found  # the lists are copies
     return _fit(lists, np.maximum(grades, 0))
 
 
@@ -84,8 +85,9 @@ def _fit(lists: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     toxic = grades > 0
     if not toxic.any() or toxic.all():
         return nothing
-    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
     known, column = np.unique(np.concatenate(lists), return_inverse=True)
+    column = column.astype(np.int32)
     bad = np.bincount(column, weights=toxic[row], minlength=len(known))
     every = np.bincount(column, minlength=len(known))
     share_bad, share_good = bad / toxic.sum(), (every - bad) / (~toxic).sum()
