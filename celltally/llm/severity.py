@@ -22,8 +22,6 @@ from celltally.llm.words import ALPHANUMERIC, mix, split_words, text_runs
 
 #: Labelled documents that a model is fitted on.
 SAMPLE_ROWS = 20_000
-#: Features of one document in the sample: those with the smallest hashes. Scoring has no such limit.
-SAMPLE_FEATURES = 4_000
 BEGINNING = 5
 GRADES = 3
 
@@ -51,6 +49,16 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[text, text], np.r_[whole.hashes, mix(start.hashes + np.uint64(BEGINNING))]
 
 
+def _held(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of every text's distinct features."""
+    owner, feature = _features(texts)
+    order = np.lexsort((feature, owner))
+    owner, feature = owner[order], feature[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (feature[1:] != feature[:-1])
+    return owner[new], feature[new]
+
+
 def fit_severity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     rows: int = SAMPLE_ROWS,
@@ -61,50 +69,71 @@ def fit_severity(
     toxic documents are graded 1 to 3 by how many different telling features
     they hold: features at least twenty times as common in toxic documents as in
     clean ones. Without labels of both kinds the model calls nothing toxic.
+
+    Spark counts the features first. Only those that set toxic and clean documents
+    apart, and where they occur, are sent to the driver.
     """
     sample = labelled_sample(docs.select(key, F.col(text).alias("text")), labels, key, F.col(label).cast("int"), rows)
+    sample = sample.select("text", "label")
+    known, telling = _setting_apart(sample)
+    if not len(known):
+        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(GRADES, 20.0))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, "text"):
-            owner, feature = _features(run.column("text"))
-            order = np.lexsort((feature, owner))
-            owner, feature = owner[order], feature[order]
+            owner, feature = _held(run.column("text"))
+            at = np.minimum(np.searchsorted(known, feature), len(known) - 1)
+            hit = known[at] == feature
+            owner, at = owner[hit], at[hit].astype(np.int32)
             ends = np.searchsorted(owner, np.arange(run.num_rows + 1))
-            packed = [np.unique(feature[a:b])[:SAMPLE_FEATURES].tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([run.column("label"), pa.array(packed, pa.binary())], names=["label", "features"])
+            packed = [at[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([run.column("label"), pa.array(packed, pa.binary())], names=["label", "places"])
 
-    found = sample.select("text", "label").mapInArrow(extract, "label int, features binary").toArrow()
-    grades = found.column("label").to_numpy().astype(np.int64)
-    lists = [np.frombuffer(x.as_py(), np.uint64) for x in found.column("features")]
-    del found  # the lists are copies
-    return _fit(lists, np.maximum(grades, 0))
+    found = sample.mapInArrow(locate, "label int, places binary").toArrow()
+    lists = [np.frombuffer(x.as_py(), np.int32) for x in found.column("places")]
+    grades = np.maximum(found.column("label").to_numpy().astype(np.int64), 0)
+    return _fit(known, telling, lists, grades)
 
 
-def _fit(lists: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
-    nothing = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(GRADES, 20.0))
-    toxic = grades > 0
-    if not toxic.any() or toxic.all():
-        return nothing
+def _setting_apart(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features whose share in toxic documents differs from that in clean ones by over
+    three standard errors, sorted, and whether each is telling."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, "text"):
+            owner, feature = _held(run.column("text"))
+            toxic = run.column("label").to_numpy() > 0
+            known, place = np.unique(feature, return_inverse=True)
+            bad = np.bincount(place, weights=toxic[owner], minlength=len(known)).astype(np.int64)
+            every = np.bincount(place, minlength=len(known))
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(bad), pa.array(every)], names=["feature", "bad", "every"])
+
+    toxic, clean = sample.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).first()
+    if not toxic or not clean:
+        return np.empty(0, np.uint64), np.empty(0, bool)
+    counts = sample.mapInArrow(count, "feature bigint, bad bigint, every bigint")
+    counts = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("every").alias("every")).where("every >= 3")
+    share_bad, share_clean = F.col("bad") / toxic, (F.col("every") - F.col("bad")) / clean
+    error = F.sqrt(F.col("every") / (toxic + clean) * (1 / toxic + 1 / clean))
+    apart = counts.where(F.abs(share_bad - share_clean) > 3 * error)
+    found = apart.select("feature", (share_bad > 20 * share_clean).alias("telling")).toArrow()
+    known = found.column("feature").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    return known[order], found.column("telling").to_numpy()[order]
+
+
+def _fit(known: np.ndarray, telling: np.ndarray, lists: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
+    """Weigh the ``known`` features; ``lists`` holds their places in each document."""
     row = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
-    known, column = np.unique(np.concatenate(lists), return_inverse=True)
-    column = column.astype(np.int32)
-    bad = np.bincount(column, weights=toxic[row], minlength=len(known))
-    every = np.bincount(column, minlength=len(known))
-    share_bad, share_good = bad / toxic.sum(), (every - bad) / (~toxic).sum()
-    spread = np.sqrt(every / len(lists) * (1 / toxic.sum() + 1 / (~toxic).sum()))
-    keep = (every >= 3) & (np.abs(share_bad - share_good) > 3 * spread)
-    if not keep.any():
-        return nothing
+    column = np.concatenate(lists)
     if grades.max() == 1:
-        telling = (keep & (share_bad > 20 * share_good))[column]
-        held = np.bincount(row[telling], minlength=len(lists))[toxic]
+        toxic = grades > 0
+        held = np.bincount(row[telling[column]], minlength=len(lists))[toxic]
         grades = grades.copy()
         grades[toxic] = 1 + np.searchsorted(np.quantile(held, np.arange(1, GRADES) / GRADES), held, side="left")
-    used = keep[column]
-    row, column = row[used], (np.cumsum(keep) - 1)[column[used]]
-    weights, thresholds = _descend(row, column, grades, int(keep.sum()))
+    weights, thresholds = _descend(row, column, grades, len(known))
     chosen = weights != 0
-    return SeverityModel(known[keep][chosen], weights[chosen], thresholds)
+    return SeverityModel(known[chosen], weights[chosen], thresholds)
 
 
 def _descend(row, column, grades, n_features, steps=400, rate=0.05, sparsity=2e-4):
