@@ -12,6 +12,7 @@ similarity of 0.8 agree in no block with a chance of about 7e-10.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from celltally.llm.words import BLANK_SEPARATED, mix, shingles, split_words, tex
 
 GROUPS = 32
 BANDS, BAND_ROWS = 40, 4
-#: Points of one tree, and of one of its leaves.
+#: Points of one tile and of one leaf of a tree, and about the most shingles of a tile.
 TILE, LEAF = 4096, 32
+TILE_SHINGLES = 4_000_000
 #: Ids up to this number are sent to all tasks to pick texts; more are joined.
 MOST_SENT = 2_000_000
 #: Members that each group of near copies is first compared with.
@@ -92,19 +94,25 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // (100 + percent))
 
 
+def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share enough."""
+    few, many = (x, y) if len(x) < len(y) else (y, x)
+    at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+    common = int(np.count_nonzero(many[at] == few))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _as_sets(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets overlap enough, stored."""
     schema = pairs.schema
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                few, many = (x, y) if len(x) < len(y) else (y, x)
-                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-                common = int(np.count_nonzero(many[at] == few))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            keep = [_overlap(x, y, percent) for x, y in zip(_as_sets(batch.column("x")), _as_sets(batch.column("y")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("id").alias("a"), F.col("items").alias("x"))
@@ -123,51 +131,82 @@ def _leaf_order(points: np.ndarray) -> np.ndarray:
     return order
 
 
-def _tree_join(points: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points with different labels whose texts may share enough."""
-    order = _leaf_order(points)
-    points, label = points[order], label[order]
-    total = points.sum(axis=1)
-    cuts = np.arange(0, len(points), LEAF)
-    top, least = np.maximum.reduceat(points, cuts), np.minimum.reduceat(total, cuts)
-    one, other = [], []
-    for i, a in enumerate(cuts):
-        bound = np.minimum(top[i], top[i:]).sum(axis=1)
-        for j in i + np.flatnonzero(bound >= _needed(least[i] + least[i:], percent)):
-            b = cuts[j]
-            p, q = slice(a, a + LEAF), slice(b, b + LEAF)
-            shared = np.minimum(points[p, None], points[None, q]).sum(axis=2)
-            near = (shared >= _needed(total[p, None] + total[None, q], percent)) & (label[p, None] != label[None, q])
-            x, y = np.nonzero(np.triu(near, 1) if i == j else near)
-            one.append(x + a)
-            other.append(y + b)
-    return order[np.concatenate(one)], order[np.concatenate(other)]
-
-
-def _block_pairs(entries: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in different components that share a block and may overlap enough.
-
-    Blocks beyond TILE members are cut into tiles, and every two tiles meet in a
-    tree of their own, so no task holds more than two tiles of a block.
+@dataclass
+class _Block:
+    """Texts that share the block ``key``, from one tile or two."""
+
+    key: int
+    points: np.ndarray
+    sets: list[np.ndarray]
+    keys: np.ndarray
+    tile: np.ndarray
+    group: np.ndarray
+
+    def links(self, percent: int) -> Iterator[tuple[int, int]]:
+        """Pairs that overlap enough and join two groups.
+
+        Groups grow with every link, and pairs within one are not compared, so there are
+        fewer links than texts. Pairs are left to the first block that both share.
+        """
+        order = _leaf_order(self.points)
+        points, keys, tile, group = self.points[order], self.keys[order], self.tile[order], self.group[order]
+        total = points.sum(axis=1)
+        two_tiles = tile.min() != tile.max()
+        cuts = np.arange(0, len(points), LEAF)
+        top, least = np.maximum.reduceat(points, cuts), np.minimum.reduceat(total, cuts)
+        for i, a in enumerate(cuts):
+            bound = np.minimum(top[i], top[i:]).sum(axis=1)
+            for j in i + np.flatnonzero(bound >= _needed(least[i] + least[i:], percent)):
+                p, q = slice(a, a + LEAF), slice(cuts[j], cuts[j] + LEAF)
+                near = group[p, None] != group[None, q]
+                if two_tiles:
+                    near &= tile[p, None] != tile[None, q]
+                if not near.any():
+                    continue
+                shared = np.minimum(points[p, None], points[None, q]).sum(axis=2)
+                near &= shared >= _needed(total[p, None] + total[None, q], percent)
+                x, y = np.nonzero(np.triu(near, 1) if i == j else near)
+                x, y = x + a, y + cuts[j]
+                first = (keys[x] == keys[y]).argmax(axis=1)
+                here = keys[x, first] == self.key
+                for x, y in zip(x[here], y[here]):
+                    if group[x] != group[y] and _overlap(self.sets[order[x]], self.sets[order[y]], percent):
+                        group[group == group[y]] = group[x]
+                        yield order[x], order[y]
+
+
+def _block_links(entries: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components that share a block.
+
+    Blocks beyond TILE members or TILE_SHINGLES shingles are cut into tiles, and every two
+    tiles meet in a tree of their own, so no task holds more than two tiles of a block.
     """
-    tiles = entries.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    size = F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES)
+    tiles = entries.groupBy("key").agg(F.ceil(size).cast("int").alias("tiles"))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    spread = entries.join(tiles, "key").withColumn("tile", tile).withColumn("with", F.explode(every))
-    spread = spread.select("key", F.least("tile", "with").alias("i"), F.greatest("tile", "with").alias("j"), "id", "component")
-    rows = spread.join(points, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    spread = entries.join(tiles, "key").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    spread = spread.withColumn("with", F.explode(every))
+    spread = spread.select("key", F.least("tile", "with").alias("i"), F.greatest("tile", "with").alias("j"), "tile", "id", "component")
+    rows = spread.join(points, "id").join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
     kind = entries.schema["id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in grouped(batches, ["key", "i", "j"]):
-            vectors = np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in block.column("counts")]).astype(np.int64)
-            ids = block.column("id")
-            label = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
-            x, y = _tree_join(vectors, label, percent)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)).combine_chunks(), ids.take(pa.array(y)).combine_chunks()], names=["a", "b"])
-
-    found = rows.select("key", "i", "j", "id", "component", "counts").mapInArrow(search, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+            found = _Block(
+                block.column("key")[0].as_py(),
+                np.stack([np.frombuffer(c.as_buffer(), np.uint32) for c in block.column("counts")]).astype(np.int64),
+                _as_sets(block.column("items")),
+                block.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, BANDS),
+                block.column("tile").to_numpy(),
+                np.unique(block.column("component").to_numpy(), return_inverse=True)[1],
+            ).links(percent)
+            pairs = np.array(list(found), np.int64).reshape(-1, 2)
+            ids = block.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], names=["a", "b"])
+
+    columns = ["key", "i", "j", "tile", "id", "component", "counts", "keys", "items"]
+    found = rows.select(*columns).mapInArrow(search, f"a {kind}, b {kind}")
+    return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "links")
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +227,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     equal = named.groupBy("n_shingles", "whole").agg(F.min("id").alias("rep"))
     reps = points.join(equal.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").where("n_shingles > 0")
 
-    entries = reps.select(F.explode("keys").alias("key"), "id")
+    entries = reps.select(F.explode("keys").alias("key"), "id", "n_shingles")
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     entries = stored(entries.join(crowded, "key"), "blocks")
     sets = _shingle_sets(docs, entries.select("id").distinct(), key, text, size)
@@ -202,8 +241,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     # Blocks within one component have nothing left to find.
     entries = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    pairs = _block_pairs(entries.join(split.select("key"), "key"), points.select("id", "counts"), percent)
-    links = links.union(_verified(pairs, sets, percent))
+    details = reps.select("id", "counts", "keys")
+    links = links.union(_block_links(entries.join(split.select("key"), "key"), details, sets, percent))
     groups = stored(connected_components(links), "components")
 
     whole = equal.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
