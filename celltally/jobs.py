@@ -10,16 +10,17 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import hashlib
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
 from celltally import __version__
 from celltally import functions as fn
 from celltally.operators import checks, relational
-from celltally.plans import ingest, inference, marts, staging, warehouse
+from celltally.plans import ingest, inference, marts, reports, staging, warehouse
 from celltally.plans.raw import (
     ARCHIVES,
     AREA_CODES,
@@ -29,7 +30,7 @@ from celltally.plans.raw import (
     RawTables,
     read_raw,
 )
-from celltally.plans.workspace import work_folder
+from celltally.plans.workspace import table_folder, work_folder
 from celltally.sources import archives as arc
 from celltally.sources import storage
 from celltally.sources.delimited import (
@@ -244,12 +245,9 @@ def sort_by(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_exclude(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column layout of the staged stations and where each column comes from."""
-    raw = read_raw(spark, source_dir, STATIONS)
-    cleaned = [("codigo_ibge", "codigo_ibge"), ("prestadora", "empresa_estacao"),
-               ("numero_estacao", "numero_estacao"), ("geracao", "geracao")]
-    dropped = {src for _, src in cleaned}
-    layout = cleaned + [(c, c) for c in raw.columns if c not in dropped]
-    rows = [(i + 1, name, src) for i, (name, src) in enumerate(layout)]
+    staged = staging.stage_stations(read_raw(spark, source_dir, STATIONS))
+    renamed = {"prestadora": "empresa_estacao"}
+    rows = [(i + 1, name, renamed.get(name, name)) for i, name in enumerate(staged.columns)]
     return spark.createDataFrame(rows, "position int, column_name string, source_column string")
 
 
@@ -309,7 +307,7 @@ def _indicators_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def indicators_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """The indicators mart, stored as a table (replaced whole) and read back
     in presentation order."""
-    location = work_folder(spark, source_dir, "tables", warehouse.INDICATORS_BY_CITY)
+    location = table_folder(spark, source_dir, warehouse.INDICATORS_BY_CITY)
     stored = materialize(_indicators_mart(spark, source_dir), warehouse.INDICATORS_BY_CITY, TABLE, location)
     return relational.sort_by(stored, marts.INDICATORS_ORDER)
 
@@ -320,7 +318,7 @@ def publish_station_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     models = warehouse.Models(_raw(spark, source_dir))
     parts = []
     for name in warehouse.STATION_MARTS:
-        location = work_folder(spark, source_dir, "tables", name)
+        location = table_folder(spark, source_dir, name)
         table = table_replace(models.get(name), name, location)
         parts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows"))
     out = parts[0]
@@ -331,7 +329,7 @@ def publish_station_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish all eight models and report kind and row count of each."""
-    return warehouse.run_models(spark, _raw(spark, source_dir), work_folder(spark, source_dir, "tables"))
+    return warehouse.run_models(spark, _raw(spark, source_dir), table_folder(spark, source_dir))
 
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,7 +339,57 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and publish in dependency order; one row per check."""
-    return warehouse.build_warehouse(spark, _raw(spark, source_dir), work_folder(spark, source_dir, "tables"))
+    return warehouse.build_warehouse(spark, _raw(spark, source_dir), table_folder(spark, source_dir))
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each state's municipalities with a valid indicator sample."""
+    raw = _raw(spark, source_dir)
+    return reports.indicator_coverage(reports.dated_indicators(raw.indicators), staging.stage_municipalities(raw.municipalities))
+
+
+def indicators_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median indicators per state, month and operator."""
+    raw = _raw(spark, source_dir)
+    return reports.indicators_by_state(reports.dated_indicators(raw.indicators), staging.stage_municipalities(raw.municipalities))
+
+
+def operators_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operators present in every municipality, per generation."""
+    raw = _raw(spark, source_dir)
+    return reports.operators_by_city(staging.stage_stations(raw.stations), staging.stage_municipalities(raw.municipalities))
+
+
+def network_and_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station counts beside the latest valid indicators."""
+    raw = _raw(spark, source_dir)
+    return reports.network_and_quality(
+        staging.stage_stations(raw.stations), reports.dated_indicators(raw.indicators),
+        staging.stage_municipalities(raw.municipalities),
+    )
+
+
+def station_licensing_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newly licensed stations per month with a running total."""
+    return reports.station_licensing_by_month(staging.stage_stations(read_raw(spark, source_dir, STATIONS)))
+
+
+def audit_dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records published or dropped, by reason. Those dropped for faulty data are
+    kept in the tables ``quarantine_station_records`` and ``quarantine_indicator_records``."""
+    raw = _raw(spark, source_dir)
+    parts = []
+    for source, records, reasons in (
+        (STATIONS, reports.station_reasons(raw.stations, raw.municipalities), reports.STATION_REASONS),
+        (INDICATORS, reports.indicator_reasons(raw.indicators, raw.municipalities), reports.INDICATOR_REASONS),
+    ):
+        name = f"quarantine_{source}"
+        table_replace(records.where(F.col("reason").isin(reports.QUARANTINED)), name, table_folder(spark, source_dir, name))
+        parts.append(reports.count_reasons(records, source, reasons))
+    return parts[0].unionByName(parts[1])
 
 
 # --- checks -----------------------------------------------------------------
@@ -372,7 +420,7 @@ def check_latest_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_replace_area_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace ``raw.areas_locais`` with the area-code rows; read it back."""
-    location = work_folder(spark, source_dir, "raw", "areas_locais")
+    location = table_folder(spark, source_dir, "raw", "areas_locais")
     return table_replace(read_raw(spark, source_dir, AREA_CODES), "areas_locais", location, database="raw")
 
 
@@ -387,14 +435,9 @@ def _landing(spark: SparkSession, source_dir: str, refresh: bool = False) -> ing
     """Ingestion folder keyed by the input folder, the archive listing
     (path, size, time) and the package version, so a changed landing area or
     a new release never reuses stale outputs."""
-    listing = (
-        _archives(spark, source_dir)
-        .select("path", "length", F.col("modified_at").cast("string").alias("t"))
-        .distinct()
-        .orderBy("path", "length", "t")
-        .collect()
-    )
-    digest = hashlib.sha1(repr((__version__, [tuple(r) for r in listing])).encode()).hexdigest()[:12]
+    files = _archives(spark, source_dir).select(F.xxhash64("path", "length", "modified_at").alias("file")).distinct()
+    listing = files.agg(F.count("*"), F.bit_xor("file"), F.sum(F.pmod("file", F.lit(2**31)))).first()
+    digest = hashlib.sha1(repr((__version__, tuple(listing))).encode()).hexdigest()[:12]
     return ingest.Landing(work_folder(spark, source_dir, "landing", digest), refresh)
 
 
@@ -430,13 +473,9 @@ def _names_table(rows: list[tuple], final: str) -> tuple[list, str]:
 
 def normalize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every CSV header name of every archive, cleaned (no dedup)."""
-    # Header lines are metadata (one short row per member), cleaned as names.
-    rows = [
-        (r.path, r.member, i + 1, raw_name, fn.normalize_name(raw_name))
-        for r in _csv_headers(spark, source_dir).collect()
-        for i, raw_name in enumerate(r.header)
-    ]
-    return spark.createDataFrame(*_names_table(rows, "clean_name"))
+    clean = F.udf(fn.normalize_name, "string", useArrow=True)
+    names = _csv_headers(spark, source_dir).select("path", "member", F.posexplode("header").alias("at", "raw_name"))
+    return names.select("path", "member", (F.col("at") + 1).alias("position"), "raw_name", clean("raw_name").alias("clean_name"))
 
 
 def _dimension_headers(spark: SparkSession, source_dir: str) -> list[tuple[str, str, list[str]]]:
@@ -463,7 +502,8 @@ def select_existing(spark: SparkSession, source_dir: str) -> DataFrame:
     names = set()
     for r in headers:
         names.update(clean_header(r.header))
-    kept = [c for c in ingest.AREA_COLUMNS if c in names]
+    header = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in sorted(names)]))
+    kept = relational.select_existing(header, ingest.AREA_COLUMNS).columns
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(kept)], "position int, column_name string")
 
 
@@ -557,4 +597,4 @@ def collect_and_build(spark: SparkSession, source_dir: str, refresh: bool = Fals
         stations=ingest.ingest_stations(spark, archives, landing),
         indicators=ingest.ingest_indicators(spark, archives, landing),
     )
-    return warehouse.build_warehouse(spark, raw, storage.join(landing.root, "tables"))
+    return warehouse.build_warehouse(spark, raw, table_folder(spark, source_dir, "collected"))

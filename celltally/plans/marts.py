@@ -40,14 +40,15 @@ CITY_ORDER = ["uf", "cod_uf", "cod_ibge", "prestadora"]
 INDICATORS_ORDER = ["mesdatper", "uf", "cod_ibge", "prestadora"]
 
 
+def station_rows(stations: DataFrame) -> DataFrame:
+    """Station tuples of staged stations that have a generation (an empty
+    generation is kept), repeats included."""
+    return filter_not_null(stations, "geracao").select("codigo_ibge", "prestadora", "geracao", "numero_estacao")
+
+
 def station_base(stations: DataFrame) -> DataFrame:
-    """Distinct station tuples of staged stations that have a generation
-    (an empty generation is kept)."""
-    return (
-        filter_not_null(stations, "geracao")
-        .select("codigo_ibge", "prestadora", "geracao", "numero_estacao")
-        .distinct()
-    )
+    """Distinct station tuples."""
+    return station_rows(stations).distinct()
 
 
 def _generation_counts() -> list[Column]:
@@ -123,8 +124,9 @@ def stations_national(stations: DataFrame, municipalities: DataFrame) -> DataFra
 
 
 def stations_by_state(stations: DataFrame, municipalities: DataFrame, area_codes: DataFrame) -> DataFrame:
-    """Distinct stations per state, area code, operator and generation."""
-    return stations_by_state_from(station_base(stations), municipalities, area_codes)
+    """Distinct stations per state, area code, operator and generation. Repeats
+    are removed once, after the geography is known."""
+    return stations_by_state_from(station_rows(stations), municipalities, area_codes)
 
 
 def stations_by_city(stations: DataFrame, municipalities: DataFrame, area_codes: DataFrame) -> DataFrame:
@@ -154,10 +156,9 @@ def indicators_by_city(
         .join(geo, F.col("codigo_ibge") == F.col("cod_ibge"), "inner")
         .join(areas, F.col("cod_ibge") == F.col("area_ibge"), "left")
     )
-    out = joined.select(
+    return joined.select(
         "mesdatper", "ano", "mes", "servico", "prestadora", "cn", "cod_ibge", "uf", "cod_uf",
         F.col("municipio").alias("cidade"),
         *[f"ind{n}" for n in range(1, 9)],
         "numero_medidas", "numero_coletores", "validade_estatistica",
     )
-    return sort_by(out, INDICATORS_ORDER)

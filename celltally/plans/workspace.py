@@ -26,6 +26,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def table_folder(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Folder in the session's warehouse for tables published from ``source_dir``."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return storage.join(spark.conf.get("spark.sql.warehouse.dir"), "celltally", key, *parts)
+
+
 def work_folder(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Stable folder for one job's outputs over ``source_dir``."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]

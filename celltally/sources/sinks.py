@@ -7,10 +7,14 @@ lost job is never mistaken for a finished one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.sources import storage
 
+LOG = logging.getLogger(__name__)
+
 # Row-group ceiling of the Parquet copies, in rows.
 PARQUET_ROW_GROUP_ROWS = 100_000
 # Spark sizes Parquet row groups in bytes; the row-count limit below caps
@@ -75,7 +79,14 @@ def table_replace(df: DataFrame, table: str, location: str, database: str | None
         .option("path", location)
         .saveAsTable(name)
     )
-    return spark.table(name)
+    return report_rows(spark, name)
+
+
+def report_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The loaded table ``name``, with its row count written to the log."""
+    table = spark.table(name)
+    LOG.info("%s: %d rows loaded", name, table.count())
+    return table
 
 
 def parquet_load(spark: SparkSession, path: str, table: str, location: str, database: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from celltally.plans import raw as tables
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -58,3 +60,14 @@ def golden(spark):
     from tests.golden import golden_raw
 
     return golden_raw(spark)
+
+
+@pytest.fixture(scope="session")
+def folder(golden, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("golden"))
+    for name, df in (
+        (tables.MUNICIPALITIES, golden.municipalities), (tables.AREA_CODES, golden.area_codes),
+        (tables.STATIONS, golden.stations), (tables.INDICATORS, golden.indicators),
+    ):
+        df.coalesce(1).write.parquet(tables.table_path(root, name))
+    return root

@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
-
 from celltally import jobs
-from celltally.plans import raw as tables
 
 STAGED = [(202406, "ALFA", 3550308), (202407, "ALFA", 3550308), (202408, "BETA", 3303302), (202408, "BETA", 3304557), (202409, "ALFA", 9999999)]
 
 
-@pytest.fixture(scope="module")
-def folder(golden, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("golden"))
-    for name, df in (
-        (tables.MUNICIPALITIES, golden.municipalities), (tables.AREA_CODES, golden.area_codes),
-        (tables.STATIONS, golden.stations), (tables.INDICATORS, golden.indicators),
-    ):
-        df.coalesce(1).write.parquet(tables.table_path(root, name))
-    return root
-
-
 def keys(df):
     return sorted((r.mesdatper, r.prestadora, r.codigo_ibge) for r in df.collect())
 
