@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from celltally import __version__
 from celltally import functions as fn
+from celltally.functions.names import name_cleaner
 from celltally.operators import checks, relational
 from celltally.plans import ingest, inference, marts, reports, staging, warehouse
 from celltally.plans.raw import (
@@ -473,7 +474,7 @@ def _names_table(rows: list[tuple], final: str) -> tuple[list, str]:
 
 def normalize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every CSV header name of every archive, cleaned (no dedup)."""
-    clean = F.udf(fn.normalize_name, "string", useArrow=True)
+    clean = F.udf(name_cleaner(), "string", useArrow=True)
     names = _csv_headers(spark, source_dir).select("path", "member", F.posexplode("header").alias("at", "raw_name"))
     return names.select("path", "member", (F.col("at") + 1).alias("position"), "raw_name", clean("raw_name").alias("clean_name"))
 
