@@ -5,87 +5,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns of one round of the schedule. Weights are rounded to this resolution.
-RESOLUTION = 1_000
-MAX_SOURCES = 10_000
+#: About the sum of all weights: the smallest share that a source can have is one part of these.
+RESOLUTION = 10**12
+#: Levels of the tree of sources; enough to tell apart any two weights of this resolution.
+LEVELS = 50
 
 
 def units_by_size(sizes: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION) -> DataFrame:
     """(source, units): a weight in proportion to each source's ``size`` to the
-    power ``exponent``, in turns out of about ``resolution``; one at least. An
+    power ``exponent``, in parts of about ``resolution``; one at least. An
     exponent below 1 gives small sources more than their share of the bytes."""
     total = Window.partitionBy()
     power = F.pow(F.col("size").cast("double"), F.lit(float(exponent)))
     return sizes.select(
-        "source", F.greatest(F.lit(1), F.round(power / F.sum(power).over(total) * resolution)).cast("int").alias("units")
+        "source", F.greatest(F.lit(1), F.round(power / F.sum(power).over(total) * resolution)).cast("bigint").alias("units")
     )
 
 
-def schedule(units: DataFrame) -> DataFrame:
-    """(source, turn, units, round_length, release, deadline, slot): one round of the schedule.
+def tree_paths(units: DataFrame) -> DataFrame:
+    """(source, units, round_length, path): how the turns of each source spread over the slots.
 
-    A source with u of W units gets u turns in W slots. Its turn i may not start
-    before slot floor(i * W / u) and must end by slot ceil((i + 1) * W / u). Each
-    slot goes to the released turn with the earliest deadline, so that after any
-    number of slots every source has had its exact share to within one turn. The
-    next round repeats the pattern. ``units`` has one row per source, 10,000
-    at most, and no more enters the plan's single row."""
-    listed = units.groupBy().agg(F.array_sort(F.collect_list(F.struct("units", "source"))).alias("all"))
-    listed = listed.where(F.size("all") > 0).select(
-        F.when(F.size("all") <= MAX_SOURCES, F.col("all"))
-        .otherwise(F.raise_error(F.lit(f"more than {MAX_SOURCES} sources to schedule")))
-        .alias("all")
+    Sources are the leaves of a binary tree whose halves weigh about the same.
+    A node hands its turns to its two children in proportion to their exact weights,
+    rounded to the nearest turn. ``path`` has the steps from the leaf to the
+    root; ``slot_of`` follows it. So after any number of slots a source has had its
+    share to within two turns, and mostly one. ``units`` has one row per source, with a whole number above 0."""
+    by_weight = Window.orderBy("units", "source")
+    middle = 2 * F.sum("units").over(by_weight.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
+    coded = units.select("source", F.col("units").cast("bigint").alias("units")).select(
+        "source", "units", F.sum("units").over(Window.partitionBy()).alias("round_length"), middle.alias("middle")
     )
-    listed = listed.select("all", F.aggregate("all", F.lit(0), lambda n, s: n + s["units"]).alias("w"))
-
-    def release(done: Column, u: Column) -> Column:
-        return F.floor(done * F.col("w") / u).cast("int")
-
-    def deadline(done: Column, u: Column) -> Column:
-        return F.ceil((done + 1) * F.col("w") / u).cast("int")
-
-    def next_turn(done: Column, slot: Column) -> Column:
-        """(deadline, place in the list, turn) of the released turn that is due first."""
-        turns = F.transform(
-            F.col("all"),
-            lambda s, i: F.when(
-                (F.get(done, i) < s["units"]) & (release(F.get(done, i), s["units"]) <= slot),
-                F.struct(
-                    deadline(F.get(done, i), s["units"]).alias("deadline"), i.alias("i"), F.get(done, i).alias("turn")
-                ),
-            ),
-        )
-        return F.array_min(turns)
-
-    def step(state: Column, slot: Column) -> Column:
-        # One-element arrays bind the choice, so that it is made once for each slot.
-        chosen = F.array(next_turn(state["done"], slot))
-        return F.get(
-            F.transform(
-                chosen,
-                lambda c: F.struct(
-                    F.transform(state["done"], lambda n, i: F.when(i == c["i"], n + 1).otherwise(n)).alias("done"),
-                    F.concat(state["plan"], F.array(F.struct(c["i"].alias("i"), c["turn"].alias("turn")))).alias("plan"),
-                ),
-            ),
-            F.lit(0),
-        )
-
-    start = F.struct(
-        F.transform("all", lambda s: F.lit(0)).alias("done"),
-        F.array().cast("array<struct<i:int,turn:int>>").alias("plan"),
+    code = F.floor(F.col("middle") / (2.0 * F.col("round_length")) * 2.0**LEVELS)
+    nodes = coded.withColumn("code", code).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+    nodes = nodes.withColumn("node", F.call_function("shiftright", "code", F.lit(LEVELS) - F.col("level")))
+    nodes = nodes.withColumn("weight", F.sum("units").over(Window.partitionBy("level", "node")))
+    nodes = nodes.withColumn("parent", F.lag("weight").over(Window.partitionBy("source").orderBy("level")))
+    step = F.struct(
+        (-F.col("level")).alias("order"), "weight", "parent", (1 - F.col("node") % 2).cast("int").alias("first")
     )
-    planned = listed.select("all", "w", F.aggregate(F.sequence(F.lit(0), F.col("w") - 1), start, step)["plan"].alias("plan"))
-    turns = planned.select("all", "w", F.posexplode("plan").alias("slot", "at"))
-    source = F.get(F.col("all"), F.col("at.i"))
+    return nodes.groupBy("source", "units", "round_length").agg(
+        F.array_sort(F.collect_list(F.when(F.col("parent") > F.col("weight"), step))).alias("path")
+    )
+
+
+def slot_of(turn: Column, path: Column) -> Column:
+    """The slot of a source's turn, both counted from 0. No two turns share one.
+
+    The first child of a node has had round(k * weight / parent) of its first k turns, the second one the rest."""
+
+    def up(n: Column, step: Column) -> Column:
+        doubled = (2 * n + 1).cast("decimal(20,0)") * step["parent"].cast("decimal(17,0)")
+        return F.call_function("div", doubled - step["first"], (2 * step["weight"]).cast("decimal(18,0)"))
+
+    return F.aggregate(path, turn.cast("bigint"), up)
+
+
+def schedule(units: DataFrame) -> DataFrame:
+    """(source, turn, units, round_length, release, deadline, slot): one round of the schedule.
+
+    A source with u of W units gets u turns in W slots; the next round repeats the
+    pattern. Its exact share would put turn i between slot floor(i * W / u), the
+    release, and slot ceil((i + 1) * W / u), the deadline."""
+    turns = tree_paths(units).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("units") - 1)))
+    share = F.col("round_length") / F.col("units")
     return turns.select(
-        source["source"].alias("source"),
-        F.col("at.turn").alias("turn"),
-        source["units"].alias("units"),
-        F.col("w").alias("round_length"),
-        release(F.col("at.turn"), source["units"]).alias("release"),
-        deadline(F.col("at.turn"), source["units"]).alias("deadline"),
-        "slot",
+        "source", "turn", "units", "round_length",
+        F.floor(F.col("turn") * share).alias("release"),
+        F.ceil((F.col("turn") + 1) * share).alias("deadline"),
+        slot_of(F.col("turn"), F.col("path")).alias("slot"),
     )
 
 
@@ -105,9 +92,9 @@ def mix(
 ) -> DataFrame:
     """``docs`` with their place in a mix of all sources: ``mix_slot``, the slot
     of the document's block, and ``mix_offset``, its byte offset in its source.
-    Sorted by both, every prefix holds each source's weight to within one
-    block, as long as no source has run out; the others then go on in their
-    proportions.
+    Sorted by both, every prefix holds each source's weight to within two
+    blocks, mostly one, as long as no source has run out; the others then go on in
+    their proportions. There may be any number of sources.
 
     Each source's documents are taken in a random order and cut into blocks of
     ``block_bytes`` of text; a document belongs to the block in which it starts.
@@ -136,9 +123,8 @@ def mix(
     )
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("source", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    plan = schedule(units if units is not None else units_by_size(totals.groupBy("source").agg(F.sum("size").alias("size"))))
-    turns = plan.select(F.col("source").alias("_planned"), "turn", "slot")
-    rounds = plan.select(F.col("source").alias("_weighed"), "units", "round_length").distinct()
+    plan = tree_paths(units if units is not None else units_by_size(totals.groupBy("source").agg(F.sum("size").alias("size"))))
+    paths = plan.select(F.col("source").alias("_planned"), "path")
 
     before = Window.partitionBy("_source", "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
@@ -146,11 +132,9 @@ def mix(
         .join(starts, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_bucket") == F.col("bucket")), "left")
         .withColumn("_offset", F.col("start") + F.col("_before"))
         .withColumn("_block", F.floor(F.col("_offset") / block_bytes))
-        .join(rounds, F.col("_source").eqNullSafe(F.col("_weighed")), "left")
-        .withColumn("_turn", F.pmod(F.col("_block"), F.col("units")))
-        .join(turns, F.col("_source").eqNullSafe(F.col("_planned")) & (F.col("_turn") == F.col("turn")), "left")
+        .join(paths, F.col("_source").eqNullSafe(F.col("_planned")), "left")
     )
-    slot = F.floor(F.col("_block") / F.col("units")) * F.col("round_length") + F.col("slot")
+    slot = slot_of(F.col("_block"), F.col("path"))
     return placed.select("_row.*", slot.alias("mix_slot"), F.col("_offset").alias("mix_offset"))
 
 

@@ -134,6 +134,18 @@ def test_mix_keeps_all_documents_in_order(docs, empty):
     assert mixing.in_mixed_order(mixing.mix(empty)).count() == 0
 
 
+def test_mix_keeps_weights_of_thousands_of_sources(spark):
+    units = spark.range(12_001).select(
+        F.when(F.col("id") > 0, F.col("id")).alias("source"), F.when(F.col("id") > 0, 100).otherwise(24_489).alias("units")
+    )
+    rows = units.select("source", F.explode(F.sequence(F.lit(1), F.when(F.col("source").isNull(), 60).otherwise(1))).alias("n"))
+    mixed = mixing.mix(rows, size=F.lit(10), units=units, block_bytes=10)
+    slots = sorted((r.mix_slot, r.source is None) for r in mixed.collect())
+    assert len({s for s, _ in slots}) == len(slots) == 12_060
+    for k in (500, 1000, 2900):
+        assert abs(sum(large for slot, large in slots if slot < k) - k * 24_489 / 1_224_489) < 2
+
+
 def test_shards_are_exact_and_gapless(docs, empty):
     rows = sharding.shuffle_into_shards(docs.union(docs.limit(3)), 4).collect()
     sizes = Counter(r.shard for r in rows)
