@@ -1,4 +1,4 @@
-"""Uniform shuffle of a table into shards of exactly equal row counts."""
+"""Shards of exactly equal row counts, shuffled uniformly or in the order of a written table."""
 
 from __future__ import annotations
 
@@ -69,6 +69,36 @@ def shuffle_into_shards(
     )
 
 
+def deal_in_order(written: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
+    """``written`` with a ``shard`` (0 to ``shards`` - 1) and a ``slot`` in it,
+    counted from 0 without gaps, in the order of the table.
+
+    ``written`` is read from Parquet files as Spark wrote them: its order is file after
+    file and row after row. Each run of ``shards`` rows gives one row to every shard, so
+    a prefix of any shard is made up like the same part of the table. The
+    shard that a run starts with is drawn anew, or a repeated pattern in the order could
+    favour one; what a shard's prefix holds so differs from the table's by chance alone.
+    Shard sizes differ by one row at most. Only row counts of files go to the driver.
+    Columns named ``shard`` or ``slot`` are replaced.
+    """
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+    columns = [F.col(f"`{c}`") for c in written.columns if c not in ("shard", "slot")]
+    place = written.metadataColumn("_metadata")
+    rows = written.select(*columns, place["file_name"].alias("_file"), place["row_index"].alias("_row"))
+    counts = {r["_file"]: r["count"] for r in rows.groupBy("_file").count().toLocalIterator()}
+    # File names start with the number of the partition, which has five digits or more.
+    files = sorted(counts, key=lambda name: (len(name), name))
+    before = np.cumsum([0, *(counts[f] for f in files)]).tolist()
+    starts = written.sparkSession.createDataFrame(list(zip(files, before)), "_file string, _before bigint")
+    at = F.col("_before") + F.col("_row")
+    run = F.floor(at / shards)
+    turn = F.pmod(F.xxhash64(F.lit(seed), run), F.lit(shards))
+    return rows.join(F.broadcast(starts), "_file").select(
+        *columns, ((at + turn) % shards).cast("int").alias("shard"), run.alias("slot")
+    )
+
+
 def _section_sizes(total: int, shards: int, sections: int) -> np.ndarray:
     """Rows of each section: shards first share the rows evenly, then the
     sections of each shard do."""

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from celltally.llm import language_model, mixing, neighbours, passages, quality, severity, sharding, similar, url_lists, warc
+from celltally.llm.shared import stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id bigint, text string, source string, severity string"
@@ -146,6 +147,22 @@ def test_mix_keeps_weights_of_thousands_of_sources(spark):
         assert abs(sum(large for slot, large in slots if slot < k) - k * 24_489 / 1_224_489) < 2
 
 
+def test_shards_keep_the_mix(spark):
+    sizes = {"a": 16_000, "b": 1_000, None: 250}
+    rows = [(i, s, f"{s} {i} " + "x" * 90) for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(5)
+    mixed = mixing.in_mixed_order(mixing.mix(docs, block_bytes=1000), 6)
+    found = sharding.deal_in_order(stored(mixed, "mixed"), 8).collect()
+    assert len({(r.source, r.doc_id) for r in found}) == len(found) == len(rows)
+    roots = {s: math.sqrt(sum(len(t) + 1 for _, x, t in rows if x == s)) for s in sizes}
+    for shard in range(8):
+        own = sorted((r.slot, r.source or "") for r in found if r.shard == shard)
+        assert [slot for slot, _ in own] == list(range(len(own))) and len(own) in (len(rows) // 8, len(rows) // 8 + 1)
+        share = Counter(s for _, s in own[:300])
+        assert all(abs(share[s or ""] / 300 - root / sum(roots.values())) < 0.05 for s, root in roots.items())
+    assert sharding.deal_in_order(stored(mixed.limit(0), "mixed"), 8).count() == 0
+
+
 def test_shards_are_exact_and_gapless(docs, empty):
     rows = sharding.shuffle_into_shards(docs.union(docs.limit(3)), 4).collect()
     sizes = Counter(r.shard for r in rows)
