@@ -211,6 +211,17 @@ def test_language_model_counts_and_beats_single_words(docs, empty):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known = 0 and score < 0").count() == len(text)
 
 
+def test_language_model_tells_all_contexts_apart(spark):
+    n = 40_000
+    after = F.when(F.col("kind") < 4, F.col("i")).otherwise((F.col("i") + F.col("kind")) % n)
+    docs = spark.range(7 * n).select((F.col("id") % n).alias("i"), F.floor(F.col("id") / n).alias("kind"), F.col("id").alias("doc_id"))
+    docs = docs.withColumn("text", F.concat(F.lit("a"), "i", F.lit(" b"), after))
+    scores = language_model.score_texts(docs, F.col("doc_id") < 3 * n).where(F.col("doc_id") >= 3 * n)
+    seen = F.col("doc_id") < 4 * n
+    worst, best = scores.agg(F.min(F.when(seen, F.col("score"))), F.max(F.when(~seen, F.col("score")))).first()
+    assert worst > best + 1
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up insults mark toxic texts, shouting marks bad ones."""
