@@ -5,10 +5,12 @@ with production settings and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.llm import language_model, mixing, neighbours, passages, quality, severity, sharding, similar, warc
+from celltally.llm import byte_pairs, language_model, mixing, neighbours, passages, periodic, quality, severity, sharding, similar, spelling, warc
 from celltally.llm.shared import table
 
 
@@ -77,3 +79,38 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents")
     scores = language_model.score_texts(docs, _fold(7) != 2)
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's looped passages: how many, the one with most periods, and digests of all
+    of them and of the text with each cut to its first period."""
+    found = periodic.periodic_runs(docs)
+    # The greatest of these has most periods, then the smallest start, then the smallest period.
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"),
+    ))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("best.start"), F.col("best.length"), -F.col("best.period")
+    return found.withColumn("best", F.array_max(ranked)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        ((1000 * length - (1000 * length) % period) / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word that it is a variant of."""
+    return spelling.group_spellings(docs)
+
+
+def tokenize_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in a byte-level vocabulary, as a count and a digest, and a digest of the text decoded from them.
+
+    The folder of ``byte_bpe_50k.tiktoken`` is that of the environment variable TOKENIZER_DIR unless given.
+    """
+    vocabulary = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode_texts(table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return byte_pairs.decode_tokens(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
