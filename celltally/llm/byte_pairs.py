@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 _SEGMENT = 1 << 20
 #: What a process remembers: encoded matches up to a length, states, and pairs of tokens. Each is forgotten when full.
-_MATCHES, _MATCH_LENGTH, _STATES, _PAIRS = 300_000, 48, 200_000, 500_000
+_MATCHES, _MATCH_LENGTH, _STATES, _PAIRS = 200_000, 48, 150_000, 250_000
 _TOKENS_TOGETHER = 1 << 16
 
 
