@@ -3,7 +3,7 @@
 Words sit in restaurants. Each preceding word has one, and all of them
 share the restaurant of single words as their parent: a new table in a context is a
 new customer there. Its own parent gives every known word, and unknown words as one,
-the same chance. Gibbs sweeps seat the customers anew; predictions average over sweeps.
+the same chance. Each sweep seats the customers anew, one by one; predictions average over sweeps.
 
 Words are dealt to parts by their hash. A part holds its words' customers in every
 context and so can seat them alone, given how many tables each of these contexts has
@@ -53,16 +53,24 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, contexts, text
 
 
-def _pack(contexts: np.ndarray) -> bytes:
-    """First bytes together, then second ones and so on, which compresses better."""
-    return contexts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CONTEXT_BYTES].T.tobytes()
+def _squeeze(values: np.ndarray) -> bytes:
+    """The size, then the first bytes of all numbers together, the second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _expand(packed: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _pack(hashes: np.ndarray) -> bytes:
+    """Hashes that are mostly in order, as the steps between them."""
+    return _squeeze(np.diff(hashes, prepend=np.uint64(0)))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    found = np.frombuffer(packed, np.uint8).reshape(_CONTEXT_BYTES, -1).T
-    out = np.zeros((len(found), 8), np.uint8)
-    out[:, :_CONTEXT_BYTES] = found
-    return out.view("<u8").ravel()
+    return np.cumsum(_expand(packed, "u8"), dtype=np.uint64)
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
@@ -112,14 +120,8 @@ def _count_table(docs: DataFrame, parts: int) -> DataFrame:
     """One row for each part: its words and how often each stands in each context."""
 
     def pack(part, words, contexts, counts) -> dict:
-        """Counts above 255 take several entries."""
-        pieces = -(-counts // 255)
-        place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        last = place == np.repeat(pieces, pieces) - 1
-        small = np.where(last, np.repeat(counts - 255 * (pieces - 1), pieces), 255).astype(np.uint8)
-        words, contexts = np.repeat(words, pieces), np.repeat(contexts, pieces)
         first, sizes = _runs(words)
-        packed = words[first].tobytes(), sizes.astype(np.uint32).tobytes(), _pack(contexts), small.tobytes()
+        packed = _pack(words[first]), _squeeze(sizes.astype("u4")), _pack(contexts), _squeeze(counts.astype("u4"))
         return dict(zip(("words", "sizes", "contexts", "counts"), packed)) | {
             "part": int(part), "tokens": int(counts.sum()), "types": len(first),
         }
@@ -156,8 +158,8 @@ def _count_table(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.uint32))
-    return words, _unpack(row["contexts"]), np.frombuffer(row["counts"], np.uint8).astype(np.int64)
+    words = np.repeat(_unpack(row["words"]), _expand(row["sizes"], "u4"))
+    return words, _unpack(row["contexts"]), _expand(row["counts"], "u4").astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -182,16 +184,13 @@ class _Seating:
     ``row["totals"]`` has the tables of each, none before the first round."""
 
     def __init__(self, row: dict, all_: Restaurants):
-        words, contexts, counts = _unpacked(row)
-        first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
-        words, contexts = words[first], contexts[first]
-        self.counts = np.add.reduceat(counts, first)
+        words, contexts, self.counts = _unpacked(row)
         self.word_first, self.contexts = _runs(words)
         self.words = words[self.word_first]
         self.word_counts = np.add.reduceat(self.counts, self.word_first)
         self.asked, ranks = _ranks(np.r_[contexts, self.words >> _SHIFT])
-        self.at, own = ranks[: len(first)], ranks[len(first) :]
-        del words, contexts, counts
+        self.at, own = ranks[: len(words)], ranks[len(words) :]
+        del words, contexts
         found = b"".join(x["tables"] for x in row.get("totals") or [])
         new = all_.strength + all_.discount * (np.frombuffer(found, np.uint32) if found else np.zeros(len(self.asked)))
         # What a word adds to the score of the next one, whichever that is. Nothing follows an end token.
@@ -329,7 +328,7 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     copies = np.maximum(1, np.ceil(load / (2 * max(1.0, load.mean())))).astype(int)
     shared = docs.sparkSession.sparkContext.broadcast(all_)
 
-    columns = f"part int, copy int, block bigint, ids array<{kind}>, words binary, sizes binary, contexts binary, counts binary"
+    columns = f"part int, copy int, block bigint, ids array<{kind}>, words binary, sizes binary, contexts binary, counts binary, texts binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -339,18 +338,22 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
             lengths = np.bincount(owner, minlength=run.num_rows).astype(np.uint32)
             order = _order(tokens, contexts)
             tokens, contexts, owner = tokens[order], contexts[order], owner[order].astype(np.uint32)
+            # Each pair of word and context is sent once, with the text of each time it occurs.
+            pairs = np.append(np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (contexts[1:] != contexts[:-1])]), len(tokens))
+            tokens, contexts = tokens[pairs[:-1]], contexts[pairs[:-1]]
             first, n = _runs(_part(tokens, parts))
-            found = [(-1, i, b"", b"", b"", lengths.tobytes())]
+            found = [(-1, i, b"", b"", b"", b"", lengths.tobytes())]
             for a, b in zip(first, first + n):
                 start, repeats = _runs(tokens[a:b])
                 part = int(_part(tokens[a : a + 1], parts)[0])
-                found.append((part, i % int(copies[part]), tokens[a:b][start].tobytes(), repeats.astype(np.uint32).tobytes(),
-                              _pack(contexts[a:b]), owner[a:b].astype(np.uint16 if run.num_rows <= 65536 else np.uint32).tobytes()))
+                texts = owner[pairs[a] : pairs[b]].astype("u2" if run.num_rows <= 65536 else "u4")
+                found.append((part, i % int(copies[part]), _pack(tokens[a:b][start]), _squeeze(repeats.astype("u4")),
+                              _pack(contexts[a:b]), _squeeze(np.diff(pairs[a : b + 1]).astype("u4")), _squeeze(texts)))
             part, copy, *packed = zip(*found)
             ids = pa.ListArray.from_arrays(pa.array([0] + [run.num_rows] * len(found), pa.int32()), run.column("id"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part, pa.int32()), pa.array(copy, pa.int32()), pa.array([block] * len(found)), ids, *(pa.array(x, pa.binary()) for x in packed)],
-                names=["part", "copy", "block", "ids", "words", "sizes", "contexts", "counts"],
+                names=["part", "copy", "block", "ids", "words", "sizes", "contexts", "counts", "texts"],
             )
 
     answers = f"block bigint, part int, ids array<{kind}>, texts binary, sums binary"
@@ -360,10 +363,10 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
         model, held = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].as_py() for c in ("part", "block", "words", "sizes", "contexts", "counts", "totals")}
+                row = {c: batch.column(c)[i].as_py() for c in ("part", "block", "words", "sizes", "contexts", "counts", "texts", "totals")}
                 ids = batch.column("ids").slice(i, 1)
                 if row["part"] < 0:
-                    texts, sums = row["counts"], b""
+                    texts, sums = row["texts"], b""
                 elif row["block"] < 0:
                     model = None  # frees the last part before this one is seated
                     model, held = _Seating(row, all_), row["part"]
@@ -378,7 +381,7 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     repeated = docs.sparkSession.createDataFrame([(p, c) for p, n in enumerate(copies.tolist()) for c in range(n)], "part int, copy int")
     models = known.join(F.broadcast(repeated), "part").select(
         "part", "copy", F.lit(-1).cast("bigint").alias("block"), F.lit(None).cast(f"array<{kind}>").alias("ids"),
-        "words", "sizes", "contexts", "counts", "totals",
+        "words", "sizes", "contexts", "counts", F.lit(None).cast("binary").alias("texts"), "totals",
     )
     asked = docs.select("id", "text").mapInArrow(ask, columns)
     asked = asked.withColumn("ids", F.when(F.col("part") < 0, F.col("ids"))).withColumn("totals", F.lit(None).cast(_TOTALS))
@@ -405,10 +408,10 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
 
 def _answer(row: dict, model: _Seating | None, all_: Restaurants) -> tuple[bytes, bytes]:
     """(texts of a block, their sums: known tokens, base score, score) for the tokens of one part."""
-    words, repeats = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.uint32)
-    contexts = _unpack(row["contexts"])
-    wide = len(row["counts"]) == 4 * len(contexts)
-    texts = np.frombuffer(row["counts"], np.uint32 if wide else np.uint16).astype(np.int64)
+    words, repeats = _unpack(row["words"]), _expand(row["sizes"], "u4")
+    contexts, times = _unpack(row["contexts"]), _expand(row["counts"], "u4")
+    wide = int.from_bytes(row["texts"][:8], "little") == 4 * int(times.sum())
+    texts = _expand(row["texts"], "u4" if wide else "u2").astype(np.int64)
     base = 1 / (all_.types + 1)
     unknown = (all_.strength + all_.parent_discount * all_.parent_tables) * base / (all_.strength + max(all_.parent_customers, 1))
     count, share, following = np.zeros(len(words)), np.full(len(words), unknown), np.zeros(len(words))
@@ -435,5 +438,5 @@ def _answer(row: dict, model: _Seating | None, all_: Restaurants) -> tuple[bytes
     smoothed = np.log10((count + 1) / (all_.tokens + all_.types + 1))
     n = int(texts.max()) + 1
     there = np.flatnonzero(np.bincount(texts, minlength=n))
-    sums = [np.bincount(texts, x, n)[there] for x in (np.repeat(count > 0, repeats), np.repeat(smoothed, repeats), np.log10(chance) + np.repeat(following, repeats))]
+    sums = [np.bincount(texts, np.repeat(x, times), n)[there] for x in (np.repeat(count > 0, repeats), np.repeat(smoothed, repeats), np.log10(chance) + np.repeat(following, repeats))]
     return there.astype(np.uint32).tobytes(), np.concatenate(sums).tobytes()
