@@ -20,9 +20,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from celltally.llm.samples import labelled_sample
 from celltally.llm.words import text_runs, utf8
 
-#: Labelled documents that a network is fitted on, and chunks taken from each, spread over the text.
+#: Labelled documents that a network is fitted on, each with its whole text.
 SAMPLE_ROWS = 6_000
-SAMPLE_CHUNKS = 6
 
 CHUNK, OVERLAP = 256, 32
 EMBEDDING, WIDTH, STRIDE, FILTERS, HIDDEN = 6, 8, 2, 24, 16
@@ -64,28 +63,30 @@ class QualityNetwork:
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.bias, self.hidden, self.hidden_bias, self.out, self.out_bias]
 
-    def pooled(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(strongest response of each filter, the place it comes from)."""
+    def responses(self, chunks: np.ndarray) -> np.ndarray:
+        """What each filter answers at each of its places."""
         n = len(chunks)
         flat = self.embedding[chunks].reshape(n, CHUNK * EMBEDDING)
         patches = np.lib.stride_tricks.sliding_window_view(flat, WIDTH * EMBEDDING, axis=1)[:, :: STRIDE * EMBEDDING]
-        responses = (np.ascontiguousarray(patches).reshape(-1, WIDTH * EMBEDDING) @ self.filters).reshape(n, -1, FILTERS)
-        return responses.max(axis=1) + self.bias, responses
+        return (np.ascontiguousarray(patches).reshape(-1, WIDTH * EMBEDDING) @ self.filters).reshape(n, -1, FILTERS)
 
     def judge(self, chunks: np.ndarray) -> np.ndarray:
         """One number for each chunk; above 0 speaks for a good text."""
         out = np.empty(len(chunks), np.float32)
         for a in range(0, len(chunks), BATCH):
-            pooled, _ = self.pooled(chunks[a : a + BATCH])
+            pooled = self.responses(chunks[a : a + BATCH]).max(axis=1) + self.bias
             hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
             out[a : a + BATCH] = (hidden @ self.out + self.out_bias)[:, 0]
         return out
 
     def slopes(self, chunks: np.ndarray, owner: np.ndarray, good: np.ndarray) -> list[np.ndarray]:
         """Gradients of the log loss over the texts that the chunks belong to."""
-        n = len(chunks)
-        pooled, responses = self.pooled(chunks)
-        place = responses.argmax(axis=1)
+        place = np.empty((len(chunks), FILTERS), np.int64)
+        pooled = np.empty((len(chunks), FILTERS), np.float32)
+        for a in range(0, len(chunks), BATCH):
+            responses = self.responses(chunks[a : a + BATCH])
+            place[a : a + BATCH] = at = responses.argmax(axis=1)
+            pooled[a : a + BATCH] = np.take_along_axis(responses, at[:, None], 1)[:, 0] + self.bias
         before = pooled @ self.hidden + self.hidden_bias
         hidden = np.maximum(before, 0)
         judged = (hidden @ self.out + self.out_bias)[:, 0]
@@ -94,13 +95,15 @@ class QualityNetwork:
         d_judged = (((_chance(score) - good) / size)[owner] / len(good)).astype(np.float32)[:, None]
         d_before = (d_judged @ self.out.T) * (before > 0)
         d_pooled = d_before @ self.hidden.T
-        # Only the winning place of each filter passes its slope on.
-        at = place[:, :, None] * STRIDE + np.arange(WIDTH)
-        codes = chunks[np.arange(n)[:, None, None], at]
-        patch = self.embedding[codes].reshape(n, FILTERS, WIDTH * EMBEDDING)
-        d_filters = np.einsum("nf,nfk->kf", d_pooled, patch)
-        d_patch = (d_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
-        d_embedding = np.stack([np.bincount(codes.ravel(), d_patch[:, e], 256) for e in range(EMBEDDING)], axis=1)
+        d_embedding, d_filters = np.zeros((256, EMBEDDING)), np.zeros_like(self.filters)
+        for a in range(0, len(chunks), BATCH):
+            # Only the winning place of each filter passes its slope on.
+            part, slope = chunks[a : a + BATCH], d_pooled[a : a + BATCH]
+            codes = part[np.arange(len(part))[:, None, None], place[a : a + BATCH, :, None] * STRIDE + np.arange(WIDTH)]
+            patch = self.embedding[codes].reshape(len(part), FILTERS, WIDTH * EMBEDDING)
+            d_filters += np.einsum("nf,nfk->kf", slope, patch)
+            d_patch = (slope[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
+            d_embedding += np.stack([np.bincount(codes.ravel(), d_patch[:, e], 256) for e in range(EMBEDDING)], axis=1)
         d_embedding[0] = 0
         return [
             d_embedding, d_filters, d_pooled.sum(0), pooled.T @ d_before, d_before.sum(0), hidden.T @ d_judged, d_judged.sum(0),
@@ -117,38 +120,27 @@ def fit_quality(
 ) -> QualityNetwork:
     """Learn from about ``rows`` documents of ``docs`` whose ``label`` is 1 (good) or 0.
 
-    Without labels the network judges by its random first weights.
+    All of their texts is read, chunk by chunk. Without labels the network judges by its random first weights.
     """
     sample = labelled_sample(docs.select(key, F.col(text).alias("text")), labels, key, F.col(label).cast("int"), rows)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, "text"):
-            raw, offsets = utf8(run.column("text"))
-            starts, owner = _chunks(raw, offsets)
-            ends = np.searchsorted(owner, np.arange(run.num_rows + 1))
-            packed = []
-            for a, b in zip(ends, ends[1:]):
-                spread = np.unique(np.linspace(a, b - 1, SAMPLE_CHUNKS).astype(int))
-                packed.append(_cut(raw, offsets, starts[spread], owner[spread]).tobytes())
-            yield pa.RecordBatch.from_arrays([run.column("label"), pa.array(packed, pa.binary())], names=["label", "chunks"])
-
-    found = sample.select("text", "label").mapInArrow(cut, "label int, chunks binary").toArrow()
+    found = sample.select("text", "label").toArrow()
     good = (found.column("label").to_numpy() > 0).astype(np.float32)
-    lists = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, CHUNK) for x in found.column("chunks")]
-    return _fit(lists, good, epochs)
+    return _fit(found.column("text").combine_chunks(), good, epochs)
 
 
-def _fit(lists: list[np.ndarray], good: np.ndarray, epochs: int, rate: float = 0.004, texts: int = 64) -> QualityNetwork:
+def _fit(found: pa.Array, good: np.ndarray, epochs: int, rate: float = 0.004, texts: int = 64) -> QualityNetwork:
     network = QualityNetwork()
     draw = np.random.default_rng(3)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in network.weights()]
-    step, steps = 0, max(1, epochs * -(-len(lists) // texts))
+    step, steps = 0, max(1, epochs * -(-len(found) // texts))
     for _ in range(epochs):
-        order = draw.permutation(len(lists))
+        order = draw.permutation(len(found))
         for a in range(0, len(order), texts):
             chosen = order[a : a + texts]
-            owner = np.repeat(np.arange(len(chosen)), [len(lists[i]) for i in chosen])
-            slopes = network.slopes(np.concatenate([lists[i] for i in chosen]), owner, good[chosen])
+            raw, offsets = utf8(found.take(pa.array(chosen)))
+            starts, owner = _chunks(raw, offsets)
+            slopes = network.slopes(_cut(raw, offsets, starts, owner), owner, good[chosen])
             step += 1
             size = rate * (1 - step / (steps + 1))
             for w, g, (mean, square) in zip(network.weights(), slopes, moments):
