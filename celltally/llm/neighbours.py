@@ -21,6 +21,8 @@ SHARD_ROWS = 8_000
 DEGREE, BEAM, RELAXED = 24, 48, 1.2
 #: Vectors that a query keeps in view; more of them find more of the true neighbours.
 QUERY_BEAM = 160
+#: Scores are rounded to these.
+DECIMALS = 12
 #: Vectors that are searched for, or added to the graph, together.
 TOGETHER = 256
 
@@ -115,6 +117,55 @@ class PrunedGraph:
         self.links[places] = kept
 
 
+def _directions(unit: np.ndarray) -> np.ndarray:
+    """For each unit vector, the place of one that points the same way and stands for all of these."""
+    same_way = np.empty(len(unit), np.int64)
+    side = unit @ np.random.default_rng(2).standard_normal(unit.shape[1])
+    left = np.argsort(side)
+    while len(left):
+        new = np.r_[True, np.diff(side[left]) > 1e-6]
+        head = left[new][np.cumsum(new) - 1]
+        equal = np.einsum("nd,nd->n", unit[left], unit[head]) > 1 - 1e-12
+        same_way[left[equal]] = head[equal]
+        left = left[~equal]
+    return same_way
+
+
+class Shard:
+    """A graph with one point for each direction and the ``k`` + 1 smallest keys there: no other
+    vector of that direction can be among the ``k`` nearest."""
+
+    def __init__(self, held: pd.DataFrame, k: int):
+        exact = _unit(held.v)
+        heads, at = np.unique(_directions(exact), return_inverse=True)
+        keys = pd.Series(held.ids.to_numpy()).groupby(at).agg(lambda x: sorted(i for ids in x for i in ids)[: k + 1])
+        self.k, self.keys, self.exact = k, keys.to_numpy(), exact[heads]
+        self.graph = PrunedGraph(self.exact.astype(np.float32))
+
+    def answer(self, sought: pd.DataFrame) -> pd.DataFrame:
+        out, k = [], self.k
+        for a in range(0, len(sought), TOGETHER):
+            part = sought.iloc[a : a + TOGETHER]
+            targets = _unit(part.v)
+            found, _ = self.graph.search(targets.astype(np.float32), max(QUERY_BEAM, 4 * k))
+            for query, target, places in zip(part.ids, targets, found):
+                places = places[places >= 0]
+                scores = np.round(self.exact[places] @ target, DECIMALS)
+                best = np.argsort(-scores, kind="stable")
+                # Equal scores at the end of the list may hold smaller keys.
+                best = best[scores[best] >= scores[best[min(k, len(best) - 1)]]]
+                near = [(-scores[i], j) for i in best for j in self.keys[places[i]] if j != query[0]]
+                out += [(query[0], j, -s) for s, j in sorted(near)[:k]]
+        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+
+
+def _unit(vectors: pd.Series) -> np.ndarray:
+    """In double precision. Dividing by the largest component first keeps squares from overflowing."""
+    exact = np.stack(vectors.to_numpy()).astype(np.float64)
+    exact /= np.abs(exact).max(axis=1)[:, None]
+    return exact / np.sqrt((exact**2).sum(axis=1))[:, None]
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding",
     shard_rows: int = SHARD_ROWS,
@@ -122,10 +173,10 @@ def nearest(
     """The ``k`` nearest rows of ``vectors`` to each row of ``queries``, the row with the query's own key left out.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
-    precision. Ties go to the smaller key. Vectors that are null, empty, zero or hold a
+    precision to 12 decimals, so that vectors of one direction tie. Ties go to the smaller key. Vectors that are null, empty, zero or hold a
     null or non-finite component take no part on either side; vectors are
-    only compared with those of the same length. Equal vectors enter a graph once, with
-    their k + 1 smallest keys: no other copy can be among the k nearest.
+    only compared with those of the same length. Every shard answers every query; a task holds
+    one graph and takes the queries in batches.
     """
     usable = F.col(vector).isNotNull() & (F.size(vector) > 0)
     finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -139,39 +190,26 @@ def nearest(
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     shard = F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int")
     points = distinct.select(F.size("v").alias("dims"), shard.alias("shard"), "ids", "v", F.lit(False).alias("asked"))
-    # Every shard answers every query.
     probes = asked.select(
         F.size("v").alias("dims"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
         F.array("id").alias("ids"), "v", F.lit(True).alias("asked"),
     )
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
-        held, sought = rows[~rows.asked], rows[rows.asked]
-        if held.empty or sought.empty:
-            return
-        exact = np.stack(held.v.to_numpy()).astype(np.float64)
-        exact /= np.sqrt((exact**2).sum(axis=1))[:, None]
-        graph = PrunedGraph(exact.astype(np.float32))
-        ids = held.ids.to_numpy()
-        for a in range(0, len(sought), TOGETHER):
-            part = sought.iloc[a : a + TOGETHER]
-            targets = np.stack(part.v.to_numpy()).astype(np.float64)
-            targets /= np.sqrt((targets**2).sum(axis=1))[:, None]
-            found, _ = graph.search(targets.astype(np.float32), max(QUERY_BEAM, 4 * k))
-            out = []
-            for query, target, places in zip(part.ids, targets, found):
-                places = places[places >= 0]
-                scores = exact[places] @ target
-                best = np.argsort(-scores, kind="stable")[: k + 1]
-                near = [(-scores[i], j) for i in best for j in ids[places[i]] if j != query[0]]
-                out += [(query[0], j, -s) for s, j in sorted(near)[:k]]
-            yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        current, held, graph = None, [], None
+        for frame in frames:
+            for (shard, dims, asked), part in frame.groupby(["shard", "dims", "asked"]):
+                if current != (shard, dims):
+                    current, held, graph = (shard, dims), [], None
+                if not asked:
+                    held.append(part[["ids", "v"]])
+                elif held or graph:
+                    if graph is None:
+                        graph, held = Shard(pd.concat(held, ignore_index=True), k), []
+                    yield graph.answer(part)
 
     kind = vectors.schema[key].dataType.simpleString()
-    found = points.unionByName(probes).groupBy("shard", "dims").applyInPandas(
-        lambda pdf: pd.concat([pd.DataFrame({"query_id": [], "vec_id": [], "score": []}), *answer(iter([pdf]))]),
-        f"query_id {kind}, vec_id {kind}, score double",
-    )
+    dealt = points.unionByName(probes).repartition(shards, "shard", "dims").sortWithinPartitions("shard", "dims", "asked")
+    found = dealt.mapInPandas(answer, f"query_id {kind}, vec_id {kind}, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -194,6 +194,20 @@ def test_nearest_vectors_match_brute_force(spark):
     assert all(r.query_id < 2000 for r in found)
 
 
+@pytest.mark.parametrize("others, copies", [(0, 21), (600, 60), (900, 450)])
+def test_vectors_of_one_direction_are_all_found(spark, others, copies):
+    """Scaled copies tie, so the smallest keys come first."""
+    draw = np.random.default_rng(others)
+    one = draw.standard_normal(16)
+    rows = [(3 * i, (one * draw.uniform(0.01, 100)).astype(np.float32).tolist()) for i in range(copies)]
+    rows += [(3 * i + 1, v.astype(np.float32).tolist()) for i, v in enumerate(draw.standard_normal((others, 16)))]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest(frame, frame.where("vec_id % 3 = 0"), shard_rows=400).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {3 * i: [3 * j for j in range(6) if j != i][:5] for i in range(copies)}
+
+
 def test_language_model_counts_and_beats_single_words(docs, empty):
     train = F.col("doc_id") % 7 != 2
     text = {r.doc_id: [*blank_words(r.text), "\n"] for r in docs.collect()}
