@@ -34,8 +34,8 @@ PART_BYTES, BLOCK_BYTES = 24 << 20, 8 << 20
 ROUNDS, SWEEPS, BURN_IN = 2, 4, 1
 
 _END, _START = np.uint64(0x51A7E0F7E87), np.uint64(0)
-#: A context is known by the leading bytes of its word's hash.
-_CONTEXT_BYTES = 6
+#: A context is known by the leading bytes of its word's hash: of ten million words, some 45 pairs share one.
+_CONTEXT_BYTES = 5
 _SHIFT = np.uint64(64 - 8 * _CONTEXT_BYTES)
 _PARTS = "part int, words binary, sizes binary, contexts binary, counts binary, tokens bigint, types bigint"
 _TOTALS = "array<struct<owner:int,tables:binary>>"
