@@ -378,6 +378,11 @@ def station_licensing_by_month(spark: SparkSession, source_dir: str) -> DataFram
     return reports.station_licensing_by_month(staging.stage_stations(read_raw(spark, source_dir, STATIONS)))
 
 
+def nearest_rival_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest station of another operator for every station site."""
+    return reports.nearest_rival_station(read_raw(spark, source_dir, STATIONS))
+
+
 def audit_dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records published or dropped, by reason. Those dropped for faulty data are
     kept in the tables ``quarantine_station_records`` and ``quarantine_indicator_records``."""

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.functions import period_key
+from celltally.functions import period_key, upper_label
 from celltally.operators.relational import filter_not_null
+from celltally.operators.spatial import nearest_of_other_owner
 from celltally.plans import marts, staging
 
 STATE = ["cod_uf", "uf"]
@@ -151,3 +152,18 @@ def count_reasons(records: DataFrame, source: str, reasons: list[str]) -> DataFr
     return every.join(counts, "reason", "left").select(
         F.lit(source).alias("source"), "reason", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
     )
+
+
+def nearest_rival_station(raw_stations: DataFrame) -> DataFrame:
+    """Every site (operator, station number, position) with the nearest site of another operator and its distance in
+    metres, to find towers that could be shared. Records without a full site or with an impossible position don't count."""
+    sites = raw_stations.select(upper_label("empresa_estacao").alias("prestadora"), "numero_estacao", "latitude", "longitude")
+    sites = sites.where("prestadora is not null and numero_estacao is not null and latitude between -90 and 90 and longitude between -180 and 180").distinct()
+    # Both ends of the date line are one place, and so is a pole at every longitude.
+    longitude = F.when(F.abs("latitude") == 90, 0.0).when(F.col("longitude") == 180, -180.0).otherwise(F.col("longitude"))
+    sites = sites.withColumns({"owner": F.col("prestadora"), "lat": F.col("latitude"), "lon": longitude})
+    places = sites.groupBy("owner", "lat", "lon").agg(F.min("numero_estacao").alias("number"))
+    return sites.join(nearest_of_other_owner(places), ["owner", "lat", "lon"], "left").select(
+        "prestadora", "numero_estacao", "latitude", "longitude", F.col("rival.owner").alias("rival_prestadora"),
+        F.col("rival.number").alias("rival_estacao"), F.col("rival.metres").alias("distancia_m"),
+    )
