@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -333,6 +334,14 @@ def run_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.run_models(spark, _raw(spark, source_dir), table_folder(spark, source_dir))
 
 
+def profile_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all eight models and profile every column as a later session
+    sees it. Indicator records without year and month are left out."""
+    raw = _raw(spark, source_dir)
+    dated = replace(raw, indicators=raw.indicators.where("ano is not null or mes is not null"))
+    return warehouse.profile_models(spark, dated, table_folder(spark, source_dir, "dated"))
+
+
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure counts of the 23 declared checks over all models."""
     return warehouse.check_suite(warehouse.Models(_raw(spark, source_dir)).all())

@@ -14,7 +14,8 @@ next is a small driver-side step between Spark jobs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from celltally.operators.checks import LATEST_PERIOD, NOT_NULL, UNIQUE, Rule, ru
 from celltally.plans import marts, staging
 from celltally.plans.raw import RawTables
 from celltally.sources import storage
-from celltally.sources.sinks import TABLE, VIEW, materialize, qualified
+from celltally.sources.sinks import TABLE, VIEW, materialize, qualified, unpublish
 
 STAGE_MUNICIPALITIES = "stage_municipalities"
 STAGE_AREA_CODES = "stage_area_codes"
@@ -69,6 +70,9 @@ def _rules() -> list[Rule]:
 # The 23 declared checks.
 RULES: list[Rule] = _rules()
 
+# Models built at the same time.
+AT_ONCE = 4
+
 BUILD_SCHEMA = "model string, column_name string, check_name string, status string, failures bigint"
 
 
@@ -109,9 +113,26 @@ class Models:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._built:
-            self._built[name] = self._build(name)
+            built = self._build(name)
+            self._built[name] = self._shared(built) if name == STAGE_INDICATORS else built
         return self._built[name]
 
+    def publish(self, spark: SparkSession, names: Iterable[str], table_root: str) -> dict[str, DataFrame]:
+        """Publish models that do not read each other, several at a time: Spark shares
+        its cores among them. Models that read them later read the stored rows."""
+        names = list(names)
+        if set(names) & set(STATION_MARTS):
+            self.station_base()  # once for all three
+
+        def store(name: str) -> DataFrame:
+            built = self._built[name] if name in self._built else self._build(name)
+            return materialize(built, name, KINDS[name], storage.join(table_root, name))
+
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            published = dict(zip(names, pool.map(store, names)))
+        self._built.update(published)
+        return published
+
     def _build(self, name: str) -> DataFrame:
         raw = self.raw
         if name == STAGE_MUNICIPALITIES:
@@ -121,7 +142,7 @@ class Models:
         if name == STAGE_STATIONS:
             return staging.stage_stations(raw.stations)
         if name == STAGE_INDICATORS:
-            return self._shared(staging.stage_indicators(raw.indicators))
+            return staging.stage_indicators(raw.indicators)
         muni, areas = self.get(STAGE_MUNICIPALITIES), self.get(STAGE_AREA_CODES)
         if name == STATIONS_NATIONAL:
             return marts.stations_national_from(self.station_base(), muni)
@@ -137,28 +158,52 @@ class Models:
         return {m: self.get(m) for m in MODELS}
 
 
-def publish_model(spark: SparkSession, name: str, df: DataFrame, table_root: str) -> DataFrame:
-    """Publish one model under its name with its declared kind."""
-    location = storage.join(table_root, name) if KINDS[name] == TABLE else None
-    return materialize(df, name, KINDS[name], location)
+def publish_all(spark: SparkSession, raw: RawTables, table_root: str) -> None:
+    """Publish all eight models: seven views, and the indicators mart as a table."""
+    models = Models(raw)
+    models.publish(spark, STAGING, table_root)
+    models.publish(spark, [*STATION_MARTS, INDICATORS_BY_CITY], table_root)
+
+
+def _all_rows(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def run_models(spark: SparkSession, raw: RawTables, table_root: str) -> DataFrame:
-    """Publish all eight models (seven views, the indicators mart stored as a
-    table) and report each one's kind and row count read back by name."""
-    models = Models(raw)
-    for name in MODELS:
-        publish_model(spark, name, models.get(name), table_root)
-    counts = [
+    """Publish all eight models and report each one's kind and row count read back by name."""
+    publish_all(spark, raw, table_root)
+    return _all_rows([
         spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("model"), F.lit(KINDS[name]).alias("kind"), "rows"
         )
         for name in MODELS
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    ])
+
+
+def profile_models(spark: SparkSession, raw: RawTables, table_root: str) -> DataFrame:
+    """Publish all eight models, then profile every column of them as another session sees it:
+    its place and type, and the model's rows, the column's nulls and its distinct values."""
+    publish_all(spark, raw, table_root)
+    reader = spark.newSession()
+    parts = []
+    for name in MODELS:
+        table = reader.table(name)
+        columns = [
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(i).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("rows"), (F.col("rows") - F.col(f"known_{i}")).alias("nulls"), F.col(f"distinct_{i}").alias("distinct_values"),
+            )
+            for i, f in enumerate(table.schema.fields, start=1)
+        ]
+        named = table.toDF(*[f"c{i}" for i in range(1, len(columns) + 1)])
+        known = [F.count(c).alias(f"known_{i}") for i, c in enumerate(named.columns, start=1)]
+        distinct = [F.count_distinct(c).alias(f"distinct_{i}") for i, c in enumerate(named.columns, start=1)]
+        counted = named.agg(F.count(F.lit(1)).alias("rows"), *known, *distinct)
+        parts.append(counted.select(F.lit(name).alias("model"), F.inline(F.array(*columns))))
+    return _all_rows(parts)
 
 
 def check_suite(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -180,8 +225,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, table_root: str) -> Dat
         for row in rules_failures(published, rules).collect():
             failures[(row.model, row.column_name, row.check_name)] = row.failures
 
-    for name in STAGING:
-        published[name] = publish_model(spark, name, models.get(name), table_root)
+    published.update(models.publish(spark, STAGING, table_root))
     evaluate(STAGING)
 
     def passed(model: str) -> bool:
@@ -191,14 +235,14 @@ def build_warehouse(spark: SparkSession, raw: RawTables, table_root: str) -> Dat
             if r.model == model
         )
 
-    for name in STATION_MARTS + [INDICATORS_BY_CITY]:
-        if all(passed(m) for m in upstream(name)):
-            published[name] = publish_model(spark, name, models.get(name), table_root)
-            evaluate([name])
-        else:
+    later = [*STATION_MARTS, INDICATORS_BY_CITY]
+    sound = [name for name in later if all(passed(m) for m in upstream(name))]
+    published.update(models.publish(spark, sound, table_root))
+    evaluate(sound)
+    for name in later:
+        if name not in sound:  # an earlier build may have published it
             spark.catalog.dropTempView(name)
-            # An earlier build may have stored it.
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(spark.catalog.currentDatabase(), name)}")
+            unpublish(spark, qualified(spark.catalog.currentDatabase(), name))
 
     rows = []
     for r in RULES:

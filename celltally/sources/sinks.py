@@ -3,13 +3,19 @@
 Writes go through Spark's writers, which commit a folder atomically per job
 (``_SUCCESS`` marks a complete output), so a half-written folder left by a
 lost job is never mistaken for a finished one.
+
+Tables and views are replaced by writing their rows to a new folder first and then
+pointing the name at it. A write that fails leaves the old rows in place, and so do
+readers that are still at work; folders of earlier versions are not removed.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from celltally.sources import storage
 
@@ -25,20 +31,24 @@ VIEW = "view"
 TABLE = "table"
 
 
-def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write zstd-compressed Parquet with row groups of at most 100,000 rows."""
+def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write zstd-compressed Parquet with row groups of at most 100,000 rows.
+    Returns how many rows were written, counted on the way."""
+    written = Observation()
     (
-        df.write.mode(mode)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         .option("compression", "zstd")
         .option("parquet.block.size", PARQUET_BLOCK_BYTES)
         .option("parquet.block.row.count.limit", PARQUET_ROW_GROUP_ROWS)
         .parquet(path)
     )
+    return written.get["rows"]
 
 
 def is_complete_output(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed, non-empty Spark output."""
-    return storage.exists(path + "/_SUCCESS") and storage.has_data_files(path)
+    """True when ``path`` holds a committed Spark output with at least one row.
+    Without columns, only the row counts in the file footers are read."""
+    return storage.exists(path + "/_SUCCESS") and storage.has_data_files(path) and not spark.read.parquet(path).select().isEmpty()
 
 
 def write_if_absent(df: DataFrame, path: str, refresh: bool = False) -> bool:
@@ -63,30 +73,44 @@ def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
+def unpublish(spark: SparkSession, name: str, keep: str | None = None) -> None:
+    """Drop the table or view ``name`` unless it is of the kind ``keep``. Stored rows stay."""
+    if spark.catalog.tableExists(name):
+        kind = VIEW if spark.catalog.getTable(name).tableType == "VIEW" else TABLE
+        if kind != keep:
+            spark.sql(f"DROP {kind.upper()} {name}")
+
+
+def point_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Let the table ``name`` stand for the Parquet files in ``folder``. With the same
+    columns as before this is one change in the catalog."""
+    unpublish(spark, name, keep=TABLE)
+    place = folder.replace("'", "\\'")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    else:
+        unpublish(spark, name)
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{place}'")
+    return spark.table(name)
+
+
+def _new_version(df: DataFrame, name: str, location: str) -> str:
+    """Write the rows to a new folder under ``location``."""
+    folder = storage.join(location, uuid.uuid4().hex)
+    LOG.info("%s: %d rows loaded", name, parquet_sink(df, folder, mode="errorifexists"))
+    return folder
+
+
 def table_replace(df: DataFrame, table: str, location: str, database: str | None = None) -> DataFrame:
     """Replace a catalog table whole with the rows of ``df``, creating its
-    database when absent; the table's files live at ``location``. Returns
+    database when absent; the table's files live under ``location``. Returns
     the table read back by name."""
     spark = df.sparkSession
     if database:
         ensure_database(spark, database)
     # By its full name, or a temporary view of that name would be read back.
     name = qualified(database or spark.catalog.currentDatabase(), table)
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("compression", "zstd")
-        .option("path", location)
-        .saveAsTable(name)
-    )
-    return report_rows(spark, name)
-
-
-def report_rows(spark: SparkSession, name: str) -> DataFrame:
-    """The loaded table ``name``, with its row count written to the log."""
-    table = spark.table(name)
-    LOG.info("%s: %d rows loaded", name, table.count())
-    return table
+    return point_table(spark, name, _new_version(df, name, location))
 
 
 def parquet_load(spark: SparkSession, path: str, table: str, location: str, database: str | None = None) -> DataFrame:
@@ -94,16 +118,17 @@ def parquet_load(spark: SparkSession, path: str, table: str, location: str, data
     return table_replace(spark.read.parquet(path), table, location, database)
 
 
-def materialize(df: DataFrame, name: str, kind: str = VIEW, location: str | None = None) -> DataFrame:
-    """Publish a model under ``name``, queryable by SQL: as a temporary view
-    (recomputed on each read) or as a stored table at ``location``."""
+def materialize(df: DataFrame, name: str, kind: str, location: str) -> DataFrame:
+    """Publish a model under ``name`` for every session on this catalog, as a table
+    or as a view of its stored rows under ``location``."""
+    if kind not in (VIEW, TABLE):
+        raise ValueError(f"unknown kind {kind!r}")
     spark = df.sparkSession
-    if kind == VIEW:
-        df.createOrReplaceTempView(name)
-        return spark.table(name)
+    spark.catalog.dropTempView(name)
     if kind == TABLE:
-        if location is None:
-            raise ValueError("a stored table needs a location")
-        spark.catalog.dropTempView(name)
         return table_replace(df, name, location)
-    raise ValueError(f"unknown kind {kind!r}")
+    full = qualified(spark.catalog.currentDatabase(), name)
+    folder = _new_version(df, full, location)
+    unpublish(spark, full, keep=VIEW)
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(full)

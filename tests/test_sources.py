@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from celltally.plans import inference, ingest
 from celltally.sources import archives as arc
 from celltally.sources.delimited import STATION_NULL_TOKENS, null_tokens, read_members
-from celltally.sources.sinks import parquet_sink, write_if_absent
+from celltally.sources.sinks import materialize, parquet_sink, table_replace, write_if_absent
 from celltally.sources.spreadsheet import ods_rows
 
 
@@ -193,3 +193,34 @@ def test_parquet_sink_zstd_and_row_groups(spark, tmp_path):
     meta = pq.ParquetFile(os.path.join(path, files[0])).metadata
     assert all(meta.row_group(i).num_rows <= 100_000 for i in range(meta.num_row_groups))
     assert meta.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path):
+    place = str(tmp_path / "t")
+    table_replace(spark.range(3), "kept", place, database="raw")
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        table_replace(broken, "kept", place, database="raw")
+    assert spark.table("raw.kept").count() == 3
+    # A frame that reads the table may replace it, also with other columns.
+    table_replace(spark.table("raw.kept").where("id > 0"), "kept", place, database="raw")
+    assert sorted(r.id for r in spark.table("raw.kept").collect()) == [1, 2]
+    assert table_replace(spark.table("raw.kept").selectExpr("id", "'x' AS more"), "kept", place, database="raw").columns == ["id", "more"]
+
+
+def test_a_name_can_change_between_table_and_view(spark, tmp_path):
+    for kind, rows in (("view", 1), ("table", 2), ("table", 3), ("view", 4), ("view", 5)):
+        materialize(spark.range(rows), "changing", kind, str(tmp_path / "c"))
+        assert spark.newSession().table("changing").count() == rows
+
+
+def test_an_output_without_rows_is_written_again(spark, tmp_path):
+    path = str(tmp_path / "out")
+    assert write_if_absent(spark.range(0), path) is True
+    assert write_if_absent(spark.range(2), path) is True
+    assert write_if_absent(spark.range(9), path) is False
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_sinks_count_the_rows_they_write(spark, tmp_path):
+    assert [parquet_sink(spark.range(n), str(tmp_path / str(n))) for n in (0, 7)] == [0, 7]

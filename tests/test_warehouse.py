@@ -67,3 +67,23 @@ def test_run_models_publishes_views_and_a_table(spark, golden, tmp_path):
     assert out["stations_by_city"] == ("view", 6)
     assert spark.sql("SELECT count(*) FROM stage_area_codes").first()[0] == 4
     assert spark.catalog.getTable("indicators_by_city").tableType == "EXTERNAL"
+
+
+def test_models_outlast_the_session_that_built_them(spark, golden, tmp_path):
+    warehouse.publish_all(spark, golden, str(tmp_path / "t"))
+    later = spark.newSession()
+    for name in warehouse.MODELS:
+        assert later.table(name).count() == spark.table(name).count()
+        assert later.catalog.getTable(name).tableType == ("EXTERNAL" if name == "indicators_by_city" else "VIEW")
+
+
+def test_profile_counts_what_is_stored(spark, golden, tmp_path):
+    found = {(r.model, r.column_name): tuple(r)[2:] for r in warehouse.profile_models(spark, golden, str(tmp_path / "t")).collect()}
+    assert len(found) == sum(len(spark.table(name).columns) for name in warehouse.MODELS)
+    for name in warehouse.MODELS:
+        table = spark.table(name)
+        rows = table.collect()
+        for i, field in enumerate(table.schema.fields):
+            known = [str(r[i]) for r in rows if r[i] is not None]
+            expected = (i + 1, field.dataType.simpleString(), len(rows), len(rows) - len(known), len(set(known)))
+            assert found[name, field.name] == expected
