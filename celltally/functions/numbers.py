@@ -50,6 +50,7 @@ def try_cast_int(col: ColumnOrName) -> Column:
     text = to_col(col).cast("string")
     sign = F.regexp_extract(text, _ROUNDABLE_INT, 1)
     whole = F.regexp_extract(text, _ROUNDABLE_INT, 2).try_cast("bigint")
+    whole = F.when(whole <= -INT_MIN, whole)  # anything beyond stays null, also when rounded up
     first_fraction = F.substring(F.regexp_extract(text, _ROUNDABLE_INT, 4), 1, 1)
     magnitude = whole + F.when(first_fraction >= F.lit("5"), 1).otherwise(0)
     value = F.when(sign == "-", -magnitude).otherwise(magnitude)

@@ -566,9 +566,10 @@ def infer_types(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = _landing(spark, source_dir)
     manifest = ingest.unpack(archives, arc.STATIONS, landing)
     text = read_members(spark, manifest)
+    if text is None:
+        return spark.createDataFrame([], "position int, column_name string, data_type string")
     raw_names = {clean: raw for m in manifest for raw, clean in zip(m["header"], clean_header(m["header"]))}
-    raw_names = [raw_names[c] for c in text.columns] if manifest else []
-    return inference.infer_types(null_tokens(text, STATION_NULL_TOKENS), raw_names)
+    return inference.infer_types(null_tokens(text, STATION_NULL_TOKENS), [raw_names[c] for c in text.columns])
 
 
 def parquet_sink_indicators(spark: SparkSession, source_dir: str) -> DataFrame:

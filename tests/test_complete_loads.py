@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
 from celltally.functions import dedupe_names
 from celltally.plans import ingest
 from celltally.sources import archives as arc
-from celltally.sources.delimited import read_members
+from celltally.sources.delimited import csv_scan, read_members
 from celltally.streaming import archive_stream
 from tests.test_sources import archive_frame, zip_bytes
 
@@ -21,7 +24,27 @@ def members(spark, tmp_path, body: bytes):
 
 def test_quoted_line_break_stays_in_its_field(spark, tmp_path):
     rows = members(spark, tmp_path, b'a;b\r\n1;"x\r\ny"\r\n2;z\r\n').collect()
-    assert len(rows) == 2 and rows[0].b.split() == ["x", "y"] and tuple(rows[1]) == ("2", "z")
+    assert [tuple(r) for r in rows] == [("1", "x\r\ny"), ("2", "z")]
+
+
+@pytest.mark.parametrize("piece", [1, 7, 64, 10_000])
+def test_one_file_is_read_in_pieces(spark, tmp_path, piece):
+    draw = random.Random(piece)
+    fields = ["", "x", " y ", "a;b", 'say "é"', "two\r\nlines", "\n\n", '""', "long " * 30]
+    rows = [tuple(draw.choice(fields) for _ in range(3)) for _ in range(8 if piece == 1 else 60)]
+    text = io.StringIO()
+    writer = csv.writer(text, delimiter=";", lineterminator="\r\n")
+    writer.writerows([("a", "two\nlines", "c"), *((i, *r[1:]) for i, r in enumerate(rows))])
+    path = tmp_path / "x.csv"
+    path.write_bytes(text.getvalue().encode("utf-8-sig")[: -2 if piece == 7 else None])
+    scanned = csv_scan(spark, [(str(path), path.stat().st_size, "s")], ["a", "b", "c"], piece_bytes=piece)
+    assert sorted((int(r.a), r.b, r.c, r[3]) for r in scanned.collect()) == [(i, *r[1:], "s") for i, r in enumerate(rows)]
+    assert scanned.rdd.getNumPartitions() > 1 or piece == 10_000
+
+
+def test_quotes_that_stay_open_stop_the_load(spark, tmp_path):
+    with pytest.raises(Exception, match="never closed"):
+        members(spark, tmp_path, b'a;b\r\n1;"x\r\n').collect()
 
 
 @pytest.mark.parametrize("row", [b"1;2;3", b"1"])
@@ -55,4 +78,6 @@ def test_stream_takes_files_with_old_timestamps(spark, tmp_path):
         when = path.stat().st_mtime - age
         os.utime(path, (when, when))
         archive_stream.start(spark, stream).awaitTermination()
-    assert archive_stream.manifest(spark, stream).count() == 2
+    landed = archive_stream.manifest(spark, stream)
+    assert landed.count() == 2
+    assert spark.table("raw.estacoes_smp").count() == sum(r.rows for r in landed.collect()) > 0

@@ -106,3 +106,9 @@ def test_coalesce_default(spark):
 def test_cast_text_has_no_padding(spark):
     df = one_column(spark, [1030000015, None, -7], "bigint")
     assert results(df, fn.cast_text(F.col("v"))) == ["1030000015", None, "-7"]
+
+
+def test_counts_beyond_32_bits_are_null(spark):
+    texts = ["9223372036854775807.5", "99999999999999999999", "2147483647.4", "2147483647.5", "-2147483648.4", "-2147483648.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(fn.try_cast_int("t")).collect()] == [None, None, 2**31 - 1, None, -(2**31), None]
