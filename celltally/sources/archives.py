@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltally.operators.relational import broadcast_if_bounded
+
 LISTING_SCHEMA = "path string, position int, member string, bytes bigint"
 MANIFEST_SCHEMA = (
     "path string, member string, file_path string, bytes bigint, crc32 bigint, header array<string>"
@@ -171,7 +173,8 @@ def zip_member_extract(
     # Copies of one archive extract to the same file; the atomic rename keeps
     # that safe, and the manifest is deduplicated (a few small rows) instead
     # of shuffling archive bytes to drop the copies first.
-    rows = selected.select("path", "member").distinct().join(source, "path")
+    # The choice of members is small and goes to where the archives are read.
+    rows = source.join(broadcast_if_bounded(selected.select("path", "member").distinct()), "path").select("path", "member", *source.columns[1:])
     dest = dest.rstrip("/")
 
     def extract(batches):
