@@ -189,7 +189,9 @@ def read_records(selected: DataFrame) -> DataFrame:
             source.close()
 
     wanted = selected.select("key", "file", "offset", "length", "refers_to")
-    return wanted.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(fetch, _READ)
+    # The index rows are small, but what they stand for is not: a number of tasks must be given.
+    files = max(1, wanted.select("file").distinct().count())
+    return wanted.repartition(files, "file").sortWithinPartitions("file", "offset").mapInArrow(fetch, _READ)
 
 
 def archive_and_read(pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html") -> DataFrame:
