@@ -22,10 +22,11 @@ from celltally import __version__
 from celltally import functions as fn
 from celltally.functions.names import name_cleaner
 from celltally.operators import checks, relational
-from celltally.plans import ingest, inference, marts, reports, staging, warehouse
+from celltally.plans import history, ingest, inference, marts, recovery, reports, staging, warehouse
 from celltally.plans.raw import (
     ARCHIVES,
     AREA_CODES,
+    DELIVERIES,
     INDICATORS,
     MUNICIPALITIES,
     STATIONS,
@@ -407,6 +408,31 @@ def audit_dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations added, removed or changed between deliveries of the station file."""
+    return history.station_changes(read_raw(spark, source_dir, DELIVERIES))
+
+
+def area_code_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The area code of each municipality in every published month, beside today's."""
+    raw = _raw(spark, source_dir)
+    return history.area_code_by_month(raw.indicators, staging.stage_municipalities(raw.municipalities), raw.area_codes)
+
+
+def recover_municipality_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Right codes for records whose municipality code is missing or unknown. Both kinds of
+    records are kept with them in the tables ``recovered_station_records`` and ``recovered_indicator_records``."""
+    raw = _raw(spark, source_dir)
+    parts = []
+    for source, records in ((STATIONS, raw.stations), (INDICATORS, raw.indicators)):
+        lost = recovery.lost_records(records, raw.municipalities)
+        codes = recovery.recovered_codes(lost, raw.municipalities, raw.area_codes).checkpoint()
+        name = f"recovered_{source}"
+        table_replace(recovery.with_recovered_codes(records, codes), name, table_folder(spark, source_dir, name))
+        parts.append(codes.select(F.lit(source).alias("source"), *recovery.GROUP, "records", "codigo_recuperado"))
+    return parts[0].unionByName(parts[1])
+
+
 # --- checks -----------------------------------------------------------------
 
 

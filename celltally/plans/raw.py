@@ -16,6 +16,7 @@ AREA_CODES = "area_code_history"
 STATIONS = "station_records"
 INDICATORS = "indicator_records"
 ARCHIVES = "source_archives"
+DELIVERIES = "station_deliveries"
 
 
 def table_path(folder: str, name: str) -> str:
