@@ -155,8 +155,12 @@ def with_sample_sizes(wide: DataFrame) -> DataFrame:
 def stage_indicators(raw: DataFrame) -> DataFrame:
     """Wide monthly quality indicators with sample sizes and the validity
     flag (1 when the smallest IND4-IND7 measurement count reaches 109)."""
-    sized = with_sample_sizes(pivot_indicators(raw))
-    return sized.select(
+    return stage_wide_indicators(pivot_indicators(raw))
+
+
+def stage_wide_indicators(wide: DataFrame) -> DataFrame:
+    """The staged indicators of rows that are wide already."""
+    return with_sample_sizes(wide).select(
         *INDICATOR_KEYS,
         *INDICATOR_VALUES,
         "numero_medidas",

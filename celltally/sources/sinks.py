@@ -113,6 +113,35 @@ def table_replace(df: DataFrame, table: str, location: str, database: str | None
     return point_table(spark, name, _new_version(df, name, location))
 
 
+def replace_parts(df: DataFrame, table: str, column: str, location: str, database: str | None = None, anew: bool = False) -> DataFrame:
+    """Replace those parts of a table, partitioned by the integer ``column``, that ``df`` has rows of.
+
+    The rows go to a new folder first; then each part is pointed at its place there, so the
+    files of all other parts stay as they are. With ``anew``, or without such a table, ``df`` becomes
+    the whole table. The column comes last in the table, as Spark keeps partition columns.
+    """
+    spark = df.sparkSession
+    if database:
+        ensure_database(spark, database)
+    name = qualified(database or spark.catalog.currentDatabase(), table)
+    folder = storage.join(location, uuid.uuid4().hex)
+    df.hint("rebalance", column).write.partitionBy(column).option("compression", "zstd").parquet(folder)
+    parts = [r[0] for r in df.sparkSession.read.schema(df.schema).parquet(folder).select(column).distinct().collect()]
+    if anew or not spark.catalog.tableExists(name):
+        unpublish(spark, name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        place = folder.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{place}'")
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for part in sorted(parts):
+        place = storage.join(folder, f"{column}={part}").replace("'", "\\'")
+        which = f"PARTITION (`{column}` = {part})"
+        change = f"{which} SET LOCATION" if f"{column}={part}" in known else f"ADD {which} LOCATION"
+        spark.sql(f"ALTER TABLE {name} {change} '{place}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def parquet_load(spark: SparkSession, path: str, table: str, location: str, database: str | None = None) -> DataFrame:
     """Load a Parquet folder into a catalog table, replacing any earlier one."""
     return table_replace(spark.read.parquet(path), table, location, database)
