@@ -408,6 +408,11 @@ def audit_dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def physical_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations standing close together as one site, with its operators."""
+    return reports.physical_sites(read_raw(spark, source_dir, DELIVERIES))
+
+
 def station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations added, removed or changed between deliveries of the station file."""
     return history.station_changes(read_raw(spark, source_dir, DELIVERIES))

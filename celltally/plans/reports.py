@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions import period_key, upper_label
+from celltally.operators.clusters import with_cluster
 from celltally.operators.relational import filter_not_null
 from celltally.operators.spatial import nearest_of_other_owner
 from celltally.plans import marts, staging
@@ -167,3 +168,18 @@ def nearest_rival_station(raw_stations: DataFrame) -> DataFrame:
         "prestadora", "numero_estacao", "latitude", "longitude", F.col("rival.owner").alias("rival_prestadora"),
         F.col("rival.number").alias("rival_estacao"), F.col("rival.metres").alias("distancia_m"),
     )
+
+
+def physical_sites(deliveries: DataFrame, metres: float = 50.0) -> DataFrame:
+    """Sites of the latest delivery: stations at most ``metres`` from each other, or connected through others, stand on one.
+    Each has the position of its southernmost row (the westernmost of several), its stations and its operators."""
+    latest = deliveries.where(F.col("entrega") == deliveries.select(F.max("entrega")).scalar())
+    placed = latest.where("latitude between -90 and 90 and longitude between -180 and 180").select(
+        *[(F.col(c) + F.lit(0.0)).alias(c) for c in ("latitude", "longitude")],  # -0.0 is 0.0
+        "numero_estacao", upper_label("empresa_estacao").alias("prestadora"),
+    )
+    sites = with_cluster(placed, metres, "site").groupBy("site").agg(
+        F.min(F.struct("latitude", "longitude")).alias("place"),
+        F.count_distinct("numero_estacao").alias("estacoes"), F.count_distinct("prestadora").alias("operadoras"),
+    )
+    return sites.select("place.*", "estacoes", "operadoras")

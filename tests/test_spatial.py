@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from celltally.operators import spatial
-from celltally.plans.reports import nearest_rival_station
+from celltally.operators import clusters, spatial
+from celltally.plans.reports import nearest_rival_station, physical_sites
 
 SCHEMA = "empresa_estacao string, numero_estacao bigint, latitude double, longitude double, owner string, lat string"
 
@@ -68,3 +68,39 @@ def test_spelling_repeats_and_faulty_rows_change_nothing(spark):
 def test_without_rivals_there_is_none(spark):
     assert found(spark, [("A", 1, 1.0, 1.0), ("a", 2, 2.0, 2.0)]) == {("A", 1, 1.0, 1.0): None, ("A", 2, 2.0, 2.0): None}
     assert nearest_rival_station(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def sites_by_all_pairs(rows):
+    left, sites = set(rows), set()
+    while left:
+        site, todo = set(), [left.pop()]
+        while todo:
+            row = todo.pop()
+            site.add(row)
+            near = {r for r in left if metres(row[2:], r[2:]) <= 50}
+            left -= near
+            todo += near
+        sites.add((*min(r[2:] for r in site), len({r[1] for r in site} - {None}), len({r[0].strip().upper() for r in site if r[0]})))
+    return sites
+
+
+@pytest.mark.parametrize("pack", [3, 500])
+def test_sites_match_all_pairs(spark, monkeypatch, pack):
+    monkeypatch.setattr(clusters, "PACK", pack)
+    draw = random.Random(pack)
+    step = 1 / 111_195  # about a metre
+    rows = [("A", i, -23.5 + i * 45 * step, -46.6) for i in range(40)]  # a row of masts, each near the next
+    for i in range(600):
+        place = draw.choice([
+            (-10 + draw.uniform(0, 30) * step, -50 + draw.uniform(0, 30) * step),  # one crowded spot
+            (-12 + draw.uniform(0, 1500) * step, -50 + draw.uniform(0, 1500) * step),
+            (draw.uniform(0, 900) * step, draw.choice([180.0, -180.0, 180 - 20 * step])),
+            (draw.choice([90.0, 90 - 20 * step, -90.0]), draw.uniform(-180, 180)),
+        ])
+        rows.append((draw.choice(["A", " a", "B", None]), draw.choice([None, *range(50)]), *place))
+    noise = [("C", 1, None, 0.0), ("C", 1, 0.0, math.nan), ("C", 1, 91.0, 0.0)]
+    data = [(7, *r) for r in rows + rows[:50] + noise] + [(6, "C", 1, 5.0, 5.0)]
+    frame = spark.createDataFrame(data, "entrega bigint, empresa_estacao string, numero_estacao bigint, latitude double, longitude double")
+    found = [tuple(r) for r in physical_sites(frame.repartition(3)).collect()]
+    assert len(found) == len(set(found)) and set(found) == sites_by_all_pairs(rows)
+    assert physical_sites(frame.limit(0)).collect() == []
