@@ -636,12 +636,6 @@ def collect_sources(spark: SparkSession, source_dir: str, refresh: bool = False)
 def collect_and_build(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
     """Load the archives, then build, check and publish every model over
     the freshly loaded raw tables."""
-    landing = _landing(spark, source_dir, refresh)
-    archives = _archives(spark, source_dir)
-    raw = RawTables(
-        municipalities=ingest.ingest_municipalities(spark, archives, landing),
-        area_codes=ingest.ingest_area_codes(spark, archives, landing),
-        stations=ingest.ingest_stations(spark, archives, landing),
-        indicators=ingest.ingest_indicators(spark, archives, landing),
-    )
+    collect_sources(spark, source_dir, refresh)
+    raw = RawTables.from_catalog(spark, ingest.RAW_TABLES)
     return warehouse.build_warehouse(spark, raw, table_folder(spark, source_dir, "collected"))

@@ -12,6 +12,7 @@ readers that are still at work; folders of earlier versions are not removed.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -94,9 +95,9 @@ def point_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return spark.table(name)
 
 
-def _new_version(df: DataFrame, name: str, location: str) -> str:
-    """Write the rows to a new folder under ``location``."""
-    folder = storage.join(location, uuid.uuid4().hex)
+def new_version(df: DataFrame, name: str, location: str) -> str:
+    """Write the rows to a new folder under ``location``. By name, later folders come last."""
+    folder = storage.join(location, f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
     LOG.info("%s: %d rows loaded", name, parquet_sink(df, folder, mode="errorifexists"))
     return folder
 
@@ -110,7 +111,7 @@ def table_replace(df: DataFrame, table: str, location: str, database: str | None
         ensure_database(spark, database)
     # By its full name, or a temporary view of that name would be read back.
     name = qualified(database or spark.catalog.currentDatabase(), table)
-    return point_table(spark, name, _new_version(df, name, location))
+    return point_table(spark, name, new_version(df, name, location))
 
 
 def replace_parts(df: DataFrame, table: str, column: str, location: str, database: str | None = None, anew: bool = False) -> DataFrame:
@@ -157,7 +158,7 @@ def materialize(df: DataFrame, name: str, kind: str, location: str) -> DataFrame
     if kind == TABLE:
         return table_replace(df, name, location)
     full = qualified(spark.catalog.currentDatabase(), name)
-    folder = _new_version(df, full, location)
+    folder = new_version(df, full, location)
     unpublish(spark, full, keep=VIEW)
     spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{folder}`")
     return spark.table(full)

@@ -69,6 +69,19 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
+def folders_in(folder: str) -> list[str]:
+    """Paths of the folders directly in ``folder``, by name; none when it does not exist."""
+    filesystem, inner = _split(folder)
+    if filesystem is None:
+        names = [e.name for e in os.scandir(inner) if e.is_dir()] if os.path.isdir(inner) else []
+    else:
+        from pyarrow import fs as pafs
+
+        infos = filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+        names = [posixpath.basename(i.path) for i in infos if i.type == pafs.FileType.Directory]
+    return [join(folder, name) for name in sorted(names)]
+
+
 def has_data_files(folder: str) -> bool:
     """True when the folder holds at least one non-empty, non-marker file."""
     filesystem, inner = _split(folder)

@@ -6,6 +6,7 @@ import csv
 import io
 import os
 import random
+import zipfile
 
 import pytest
 
@@ -14,7 +15,7 @@ from celltally.plans import ingest
 from celltally.sources import archives as arc
 from celltally.sources.delimited import csv_scan, read_members
 from celltally.streaming import archive_stream
-from tests.test_sources import archive_frame, zip_bytes
+from tests.test_sources import SHEET, archive_frame, ods_bytes, zip_bytes
 
 
 def members(spark, tmp_path, body: bytes):
@@ -81,3 +82,31 @@ def test_stream_takes_files_with_old_timestamps(spark, tmp_path):
     landed = archive_stream.manifest(spark, stream)
     assert landed.count() == 2
     assert spark.table("raw.estacoes_smp").count() == sum(r.rows for r in landed.collect()) > 0
+
+
+def test_damaged_source_leaves_all_raw_tables(spark, tmp_path):
+    def listing(station: bytes, spoil: bool = False):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:  # uncompressed, so the text can be altered in place
+            archive.writestr("e.csv", b"codigo_ibge;numero_estacao\r\n1;" + station + b"\r\n")
+        stations = packed.getvalue().replace(b";" + station, b";99") if spoil else packed.getvalue()
+        return archive_frame(spark, [
+            ("landing/estacoes/e.zip", stations),
+            ("landing/indicadores/i.zip", zip_bytes([("i.csv", b"ano;mes\r\n2024;7\r\n")])),
+            ("landing/areas/a.zip", zip_bytes([("Codigos_Nacionais_PGCN.csv", b"co_municipio_ibge;cn\r\n1;" + station + b"\r\n")])),
+            ("landing/municipios/m.zip", zip_bytes([(arc.MUNICIPALITY_MEMBER, ods_bytes(SHEET))])),
+        ])
+
+    def held():
+        return spark.table("raw.estacoes_smp").first().numero_estacao, spark.table("raw.areas_locais").first().cn
+
+    landing = ingest.Landing(str(tmp_path), refresh=True)
+    ingest.collect_sources(spark, listing(b"11"), landing)
+    assert held() == (11, 11)
+    with pytest.raises(Exception, match="CRC"):
+        ingest.collect_sources(spark, listing(b"22", spoil=True), landing)
+    assert held() == (11, 11)
+    ingest.collect_sources(spark, listing(b"33"), landing)
+    assert held() == (33, 33)
+    ingest.ingest_stations(spark, listing(b"44"), ingest.Landing(str(tmp_path)))  # without a refresh, the latest copy
+    assert held() == (33, 33)
