@@ -16,12 +16,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from celltally import __version__
 from celltally import functions as fn
 from celltally.functions.names import name_cleaner
-from celltally.operators import checks, relational
+from celltally.operators import checks, headers, relational
 from celltally.plans import history, ingest, inference, marts, recovery, reports, staging, warehouse
 from celltally.plans.raw import (
     ARCHIVES,
@@ -513,10 +512,6 @@ def _csv_headers(spark: SparkSession, source_dir: str, kinds=None) -> DataFrame:
     return arc.member_headers(archives, members)
 
 
-def _names_table(rows: list[tuple], final: str) -> tuple[list, str]:
-    return rows, f"path string, member string, position int, raw_name string, {final} string"
-
-
 def normalize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every CSV header name of every archive, cleaned (no dedup)."""
     clean = F.udf(name_cleaner(), "string", useArrow=True)
@@ -524,59 +519,40 @@ def normalize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.select("path", "member", (F.col("at") + 1).alias("position"), "raw_name", clean("raw_name").alias("clean_name"))
 
 
-def _dimension_headers(spark: SparkSession, source_dir: str) -> list[tuple[str, str, list[str]]]:
-    """Raw header cells of the area-code member and the municipality sheet."""
-    archives = _archives(spark, source_dir)
-    out = [(r.path, r.member, list(r.header)) for r in _csv_headers(spark, source_dir, [arc.AREA_CODES]).collect()]
-    _, sheet = ingest.sheet_headers(spark, archives)
-    out += [(path, arc.MUNICIPALITY_MEMBER, header) for path, header in sheet]
-    return out
+def _sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.sheet_headers(ingest.municipality_sheet(_archives(spark, source_dir)))
 
 
 def dedupe_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header names of both dimension files, cleaned and made unique."""
-    rows = []
-    for path, member, header in _dimension_headers(spark, source_dir):
-        for i, (raw_name, final) in enumerate(zip(header, fn.dedupe_names(header))):
-            rows.append((path, member, i + 1, raw_name, final))
-    return spark.createDataFrame(*_names_table(rows, "final_name"))
+    both = _csv_headers(spark, source_dir, [arc.AREA_CODES]).unionByName(_sheet_headers(spark, source_dir))
+    cells = headers.with_unique_names(both).select("path", "member", F.posexplode(F.arrays_zip("header", "names")).alias("at", "cell"))
+    return cells.select(
+        "path", "member", (F.col("at") + 1).alias("position"), F.col("cell.header").alias("raw_name"), F.col("cell.names").alias("final_name")
+    )
 
 
 def select_existing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine wanted area-code columns present in the cleaned header."""
-    headers = _csv_headers(spark, source_dir, [arc.AREA_CODES]).collect()
-    names = set()
-    for r in headers:
-        names.update(clean_header(r.header))
-    header = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in sorted(names)]))
-    kept = relational.select_existing(header, ingest.AREA_COLUMNS).columns
-    return spark.createDataFrame([(i + 1, c) for i, c in enumerate(kept)], "position int, column_name string")
+    return headers.present_names(_csv_headers(spark, source_dir, [arc.AREA_CODES]), ingest.AREA_COLUMNS)
 
 
 def rename_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Output columns of the municipality sheet and the header name each
     comes from; a missing required column fails the job."""
-    _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
-    if not headers:
-        raise RuntimeError("the municipality sheet has no header row")
-    for _path, header in headers:
-        names = fn.dedupe_names(header)
-        missing = [c for c in ingest.SHEET_REQUIRED if c not in names]
-        if missing:
-            raise RuntimeError(f"municipality sheet lacks columns {missing}")
-        sources = {ingest.SHEET_RENAMES.get(c, c): c for c in ingest.SHEET_REQUIRED}
-        rows = [(i + 1, c, sources[c]) for i, c in enumerate(ingest.SHEET_COLUMNS)]
-    return spark.createDataFrame(rows, "position int, column_name string, source_name string")
+    checked = headers.missing_names(_sheet_headers(spark, source_dir), ingest.SHEET_REQUIRED)
+    sources = {ingest.SHEET_RENAMES.get(c, c): c for c in ingest.SHEET_REQUIRED}
+    columns = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.lit(sources[c]).alias("source_name"))
+        for i, c in enumerate(ingest.SHEET_COLUMNS)
+    ])
+    fault = F.raise_error(F.concat(F.lit("municipality sheet lacks columns "), F.array_join("missing", ", ")))
+    return checked.select(F.inline(F.when(F.size("missing") == 0, columns).otherwise(fault)))
 
 
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Required municipality-sheet columns missing from its header."""
-    _, headers = ingest.sheet_headers(spark, _archives(spark, source_dir))
-    missing = set() if headers else set(ingest.SHEET_REQUIRED)
-    for _path, header in headers:
-        names = set(fn.dedupe_names(header))
-        missing.update(c for c in ingest.SHEET_REQUIRED if c not in names)
-    return spark.createDataFrame([(c,) for c in sorted(missing)], "missing_column string")
+    return headers.missing_names(_sheet_headers(spark, source_dir), ingest.SHEET_REQUIRED).select(F.explode("missing").alias("missing_column"))
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
