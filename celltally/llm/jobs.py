@@ -53,8 +53,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of every document consists of benchmark passages."""
-    return passages.contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    """How much of every document consists of benchmark passages, and which of them it holds with their words in another order."""
+    return passages.contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), near=16)
 
 
 def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:

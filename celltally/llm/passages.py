@@ -151,24 +151,34 @@ def _exact(postings: _Postings, query: _Query) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(windows), np.concatenate(starts)
 
 
-def _near(postings: _Postings, query: _Query, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """(window, position of its rarest word) where every other word of the
-    window occurs at most ``distance`` words away in the same document."""
-    windows, centres = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+def _near(postings: _Postings, query: _Query, near: int) -> tuple[np.ndarray, np.ndarray]:
+    """(window, start) of stretches of ``near`` words, or to the end of the document, that hold all words of the window."""
+    windows, starts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for w, offsets in _rarest_first(postings, query):
-        terms = query.windows[w]
-        at = postings.of(terms[offsets[0]])
-        for offset in offsets[1:]:
-            if not len(at):
-                break
-            others = postings.of(terms[offset])
-            document = postings.document(at)
-            low = np.maximum(at - distance, postings.first_word[document])
-            high = np.minimum(at + distance + 1, postings.first_word[document + 1])
-            at = at[np.searchsorted(others, low) < np.searchsorted(others, high)]
-        windows.append(np.full(len(at), w))
-        centres.append(at)
-    return np.concatenate(windows), np.concatenate(centres)
+        terms = query.windows[w][offsets]
+        at = postings.of(terms[0])
+        document = postings.document(at)
+        low = np.maximum(at - near + 1, postings.first_word[document])
+        high = np.minimum(at + near, postings.first_word[document + 1])
+        # First the surroundings of the rarest word, then each stretch in those that hold all words.
+        low, high = _holding(postings, terms[1:], low, high)
+        if len(low):
+            start = (low[:, None] + np.arange(near)).ravel()
+            start, _ = _holding(postings, terms, start, np.minimum(start + near, np.repeat(high, near)))
+            windows.append(np.full(len(start), w))
+            starts.append(start)
+    return np.concatenate(windows), np.concatenate(starts)
+
+
+def _holding(postings: _Postings, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches from ``low`` to before ``high`` in which all terms occur."""
+    for term in terms:
+        if not len(low):
+            break
+        others = postings.of(term)
+        holds = np.searchsorted(others, low) < np.searchsorted(others, high)
+        low, high = low[holds], high[holds]
+    return low, high
 
 
 def find_passages(
@@ -178,19 +188,19 @@ def find_passages(
     """Documents of ``index`` in which windows of ``items`` occur.
 
     A window is ``window`` consecutive words of an item, or all of an item with
-    fewer words; an item without words has none. By default it must occur word for
-    word. With ``near``, its words may stand in any order, each at most ``near``
-    words from the rarest of them.
+    fewer words; an item without words has none.
 
     One row per document, found or not: doc_id, n_words, spans (first and last
-    word of each found stretch, from 0, merged) and items (distinct ids as text,
-    sorted; a null id is left out). Repeated documents each have their row.
+    word of each stretch found word for word, from 0, merged), items (distinct ids as
+    text, sorted; a null id is left out) and near_items, which are the items with a window
+    whose words all stand within ``near`` consecutive words of the document, in any order.
+    Without ``near`` there are none. Repeated documents each have their row.
     """
     id_type = index.schema["ids"].dataType.elementType
     key = T.StructType([T.StructField(c, T.LongType()) for c in ("part", "run", "place")])
     schema = T.StructType(
         [*key, T.StructField("doc_id", id_type), T.StructField("n_words", T.LongType())]
-        + [T.StructField("spans", T._parse_datatype_string(_SPANS)), T.StructField("items", T.ArrayType(T.StringType()))]
+        + [T.StructField("spans", T._parse_datatype_string(_SPANS)), *(T.StructField(c, T.ArrayType(T.StringType())) for c in ("items", "near_items"))]
     )
 
     def search(query: _Query) -> DataFrame:
@@ -203,15 +213,12 @@ def find_passages(
 
         def _matches(row: dict, query: _Query, near: int | None) -> pa.RecordBatch:
             postings = _Postings(row, query)
-            if near is None:
-                windows, first = _exact(postings, query)
-                last = first + query.lengths[windows] - 1
-            else:
-                windows, first = _near(postings, query, near)
-                last = first
-            spans, items = _by_document(postings, query, windows, first, last)
+            windows, first = _exact(postings, query)
+            spans = _spans(postings, first, first + query.lengths[windows] - 1)
+            items = _items(postings, query, windows, first)
             n = len(row["ids"])
-            columns = [[row["part"]] * n, [row["run"]] * n, range(n), row["ids"], np.diff(postings.first_word), spans, items]
+            close = [[]] * n if near is None else _items(postings, query, *_near(postings, query, near))
+            columns = [[row["part"]] * n, [row["run"]] * n, range(n), row["ids"], np.diff(postings.first_word), spans, items, close]
             arrow = [pa.array(x, t) for x, t in zip(columns, arrow_types)]
             return pa.RecordBatch.from_arrays(arrow, names=schema.names)
 
@@ -225,12 +232,12 @@ def find_passages(
         return found[0].drop(*key.names)
     every = found[0]
     for more in found[1:]:
-        every = every.unionByName(more.where(F.size("items") + F.size("spans") > 0))
+        every = every.unionByName(more.where(F.size("near_items") + F.size("items") + F.size("spans") > 0))
     merged = every.groupBy(*key.names).agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")),
     )
     return merged.withColumn("spans", _merged(F.col("spans"))).drop(*key.names)
 
@@ -249,13 +256,11 @@ def _merged(spans):
     return F.aggregate(spans, F.array().cast(_SPANS), add)
 
 
-def _by_document(postings: _Postings, query: _Query, windows, first, last) -> tuple[list, list]:
-    """For each document of the row: merged spans of its matches, and their items."""
-    n = len(postings.first_word) - 1
-    spans: list[list] = [[] for _ in range(n)]
-    items: list[list] = [[] for _ in range(n)]
-    if not len(windows):
-        return spans, items
+def _spans(postings: _Postings, first: np.ndarray, last: np.ndarray) -> list[list[dict]]:
+    """The stretches that matches cover, merged, for each document of the row."""
+    spans: list[list] = [[] for _ in postings.first_word[1:]]
+    if not len(first):
+        return spans
     change = np.zeros(int(postings.first_word[-1]) + 1, np.int64)
     np.add.at(change, first, 1)
     np.add.at(change, last + 1, -1)
@@ -267,31 +272,39 @@ def _by_document(postings: _Postings, query: _Query, windows, first, last) -> tu
     hit_starts, hit_ends = np.union1d(hit_starts, inner), np.union1d(hit_ends, inner)
     for a, b, d in zip(hit_starts, hit_ends, postings.document(hit_starts)):
         spans[d].append({"first": int(a - postings.first_word[d]), "last": int(b - 1 - postings.first_word[d])})
-    pairs = np.unique(np.stack([postings.document(first), query.items[windows]], axis=1), axis=0)
-    for d, i in pairs:
+    return spans
+
+
+def _items(postings: _Postings, query: _Query, windows: np.ndarray, at: np.ndarray) -> list[list[str]]:
+    """The items whose windows were found at the positions ``at``, for each document of the row."""
+    items: list[set] = [set() for _ in postings.first_word[1:]]
+    for d, i in np.unique(np.stack([postings.document(at), query.items[windows]], axis=1), axis=0):
         if query.names[i] is not None:
-            items[d].append(query.names[i])
-    return spans, [sorted(set(x)) for x in items]
+            items[d].add(query.names[i])
+    return [sorted(x) for x in items]
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = 13,
-    share: int = 20,
+    share: int = 20, near: int | None = None,
 ) -> DataFrame:
     """How much of each document is in ``benchmark`` (item_id, text).
 
     One row per document: doc_id, n_words, n_hit (words inside any occurring
-    window), n_items, items_sha256 (of the sorted item ids, comma-joined) and
-    contaminated: at least one word in ``share`` is hit. A document without
-    words, or with a null text, is clean.
+    window), n_items, items_sha256 (of the sorted item ids, comma-joined),
+    contaminated (at least one word in ``share`` is hit) and near_items: the items
+    with a window whose words all stand within ``near`` consecutive words, in any order.
+    They show reworded passages and do not contaminate.
+    A document without words, or with a null text, is clean.
     """
-    found = find_passages(build_index(docs, id_column, text), benchmark, window=window)
+    found = find_passages(build_index(docs, id_column, text), benchmark, window=window, near=near)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "items").select(
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "items", "near_items").select(
         F.col("doc_id").alias(id_column),
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        "near_items",
     )

@@ -94,12 +94,38 @@ def test_passages_match_a_scan(spark, docs, empty):
         ids = sorted(str(x) for x in found if x is not None)
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         expected[i] = (len(w), len(hit), len(ids), digest, len(hit) > 0 and 20 * len(hit) >= len(w))
-    found = {r.doc_id: tuple(r)[1:] for r in passages.contamination(docs, items).collect()}
+    found = {r.doc_id: tuple(r)[1:-1] for r in passages.contamination(docs, items).collect()}
     assert found == expected
     assert passages.contamination(empty, items).count() == 0
     assert not passages.contamination(docs, items.limit(0)).where("n_hit > 0").count()
 
 
+@pytest.mark.parametrize("block", [passages.QUERY_BYTES, 1])
+def test_words_close_together_match_a_scan(spark, monkeypatch, block):
+    """Passages with their words in another order or further apart, searched for together and one by one."""
+    monkeypatch.setattr(passages, "QUERY_BYTES", block)
+    draw = np.random.default_rng(5)
+    letters = np.array(list("abcdefghij"))
+    texts = {i: " ".join(draw.choice(letters, n)) for i, n in enumerate([0, 1, 3, 8, 30, 90, 40, 5])}
+    items = {f"i{k}": " ".join(draw.choice(letters, n)) for k, n in enumerate([1, 2, 4, 4, 5, 7, 0])} | {"absent": "a zz"}
+    docs = spark.createDataFrame([*texts.items(), (99, None)], "doc_id bigint, text string").coalesce(1)
+    found = passages.find_passages(
+        passages.build_index(docs), spark.createDataFrame([*items.items(), (None, "a b")], "item_id string, text string"), window=4, near=6
+    ).collect()
+
+    def close(words, window):
+        return any(set(window) <= set(words[p : p + 6]) for p in range(len(words)))
+
+    expected = {99: []}
+    for i, t in texts.items():
+        expected[i] = sorted(
+            k for k, item in items.items()
+            if (w := item.split()) and any(close(t.split(), w[a : a + 4]) for a in range(max(1, len(w) - 3)))
+        )
+    assert {r.doc_id: r.near_items for r in found} == expected
+    assert any(set(r.near_items) - set(r["items"]) for r in found)
+
+
 def test_archives_round_trip(spark, empty):
     pages = [(3, "http://a/", "<p>é\r\n\r\n</p>"), (1, None, None), (2, "http://b/ c", ""), (5, "x", "<p>é\r\n\r\n</p>"), (4, "", "z" * 10**6)]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
