@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their ``shard`` (0 to 7) and ``slot`` in it, each shard in the order of the mix."""
+    """All documents with their ``shard`` (0 to 7) and ``slot`` in it. Stretch after stretch of the mix is shuffled uniformly into the shards."""
     return sharding.deal_in_order(docs, 8)
 
 

@@ -189,6 +189,18 @@ def test_shards_keep_the_mix(spark):
     assert sharding.deal_in_order(stored(mixed.limit(0), "mixed"), 8).count() == 0
 
 
+def test_stretches_of_a_table_are_shuffled_into_shards(spark):
+    rows = sharding.deal_in_order(stored(spark.range(0, 16_003, 1, 3), "ordered"), 4, stretches=4).collect()
+    shard = {r.id: r.shard for r in rows}
+    for s in range(4):
+        own = sorted((r.slot, r.id) for r in rows if r.shard == s)
+        assert [slot for slot, _ in own] == list(range(len(own))) and len(own) in (4000, 4001)
+        assert all(i // 4004 == slot // 1001 for slot, i in own)
+    # Four neighbours are in four different shards as often as chance has it: 4! / 4**4 = 9.4 %.
+    apart = sum(len({shard[i + k] for k in range(4)}) == 4 for i in range(0, 16_000, 4)) / 4000
+    assert 0.07 < apart < 0.12
+
+
 def test_shards_are_exact_and_gapless(docs, empty):
     rows = sharding.shuffle_into_shards(docs.union(docs.limit(3)), 4).collect()
     sizes = Counter(r.shard for r in rows)
