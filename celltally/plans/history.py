@@ -11,6 +11,8 @@ from celltally.plans import marts, staging
 
 #: Columns of a station in which a change is reported, in the order of the report.
 WATCHED = ["prestadora", "codigo_ibge", "faixa_mhz", "latitude", "longitude"]
+#: Station rows whose values one task compares.
+ROWS_TOGETHER = 200_000
 
 
 def station_changes(deliveries: DataFrame) -> DataFrame:
@@ -29,6 +31,9 @@ def station_changes(deliveries: DataFrame) -> DataFrame:
         "entrega", "numero_estacao", upper_label("geracao").alias("geracao"), upper_label("empresa_estacao").alias("prestadora"),
         "codigo_ibge", "faixa_mhz", *[(F.col(c) + F.lit(0.0)).alias(c) for c in ("latitude", "longitude")],  # -0.0 is 0.0
     ).where("numero_estacao is not null and geracao is not null")
+    # Each row becomes several values, so tasks are kept small, however large the files are.
+    tasks = max(1, -(-deliveries.count() // ROWS_TOGETHER))
+    stations = stations.withColumn("row", F.monotonically_increasing_id()).repartition(tasks, "row")
     station = ["numero_estacao", "geracao"]
     # The station itself is a value of no column.
     values = [F.struct(F.lit("").alias("column"), F.lit(None).cast("string").alias("value"))]

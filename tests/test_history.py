@@ -69,3 +69,14 @@ def test_recovered_codes(spark):
     filled = {r.id: tuple(r) for r in recovery.with_recovered_codes(records, codes).collect()}
     right = {0: 3501, 1: 3501, 3: 1401}
     assert filled == {i: (i, right.get(i, r[0]), *r[1:]) for i, r in enumerate(data)}
+
+
+def test_changes_are_found_by_any_number_of_tasks(spark, monkeypatch):
+    from celltally.plans import history
+
+    monkeypatch.setattr(history, "ROWS_TOGETHER", 3)
+    rows = [(m, n, "4G", "X", 1, "700" if (m, n) != (2, 5) else "850", 1.0, 2.0) for m in (1, 2) for n in range(20) if (m, n) != (2, 7)]
+    names = "entrega bigint, numero_estacao bigint, geracao string, empresa_estacao string, codigo_ibge bigint, faixa_mhz string"
+    deliveries = spark.createDataFrame(rows, names + ", latitude double, longitude double")
+    found = {tuple(r) for r in history.station_changes(deliveries).collect()}
+    assert found == {(2, 5, "4G", "changed", "faixa_mhz"), (2, 7, "4G", "removed", None)}
