@@ -21,7 +21,8 @@ EARTH_RADIUS_M = 6_371_000.0
 BLOCK_PLACES, MOST_BLOCKS = 2_000, 20_000
 #: Room for rounding when distances through the globe (radius 1) are compared: about six millimetres.
 SLACK = 1e-9
-_TOGETHER = 256
+#: Neighbouring places that are compared together with those around them.
+_TOGETHER = 64
 
 
 def _spread_bits(x: Column) -> Column:
@@ -48,17 +49,34 @@ class _Places:
         flat = np.cos(self.lat)
         self.point = np.stack([flat * np.cos(self.lon), flat * np.sin(self.lon), np.sin(self.lat)], axis=1)
 
-    def nearest_other(self, others: _Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place, the nearest of ``others`` with another owner, metres) for each place that has one."""
-        owners, codes = np.unique(np.concatenate([self.owner, others.owner]), return_inverse=True)
+    def reach_along_curve(self) -> np.ndarray:
+        """No farther than this (through the globe) is a place with another owner, for places sorted along the curve."""
+        reach, owner = np.full(len(self.lat), np.inf), pd.factorize(self.owner)[0]
+        steps = [1, 2, 3, 5, *(2**k for k in range(3, 40))]
+        for step in (n for n in steps if n < len(owner)):
+            gap = np.sqrt(((self.point[step:] - self.point[:-step]) ** 2).sum(axis=1))
+            gap[owner[step:] == owner[:-step]] = np.inf
+            reach[step:] = np.minimum(reach[step:], gap)
+            reach[:-step] = np.minimum(reach[:-step], gap)
+        return reach
+
+    def nearest_other(self, others: _Places, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place, the nearest of ``others`` with another owner, metres) for each place that has one within its ``reach``."""
+        codes, _ = pd.factorize(np.concatenate([self.owner, others.owner]), sort=True)
         mine, theirs = codes[: len(self.owner)], codes[len(self.owner) :]
         found = [np.empty((3, 0))]
         for a in range(0, len(mine), _TOGETHER):
-            gap = sum((self.point[a : a + _TOGETHER, None, k] - others.point[None, :, k]) ** 2 for k in range(3))
-            gap[mine[a : a + _TOGETHER, None] == theirs] = np.inf
+            point = self.point[a : a + _TOGETHER]
+            outside = np.maximum(0, np.maximum(others.point - point.max(axis=0), point.min(axis=0) - others.point))
+            near = np.flatnonzero((outside**2).sum(axis=1) <= (reach[a : a + _TOGETHER].max() + SLACK) ** 2)
+            if not len(near):
+                continue
+            gap = sum((point[:, None, k] - others.point[None, near, k]) ** 2 for k in range(3))
+            gap[mine[a : a + _TOGETHER, None] == theirs[near]] = np.inf
             least = gap.min(axis=1, keepdims=True)
             # Close calls are settled by the exact distance, then by number and owner.
             i, j = np.nonzero((gap <= least * (1 + 1e-6) + SLACK**2) & np.isfinite(gap))
+            j = near[j]
             metres = self._metres(a + i, others, j)
             order = np.lexsort((theirs[j], others.number[j], metres, i))
             first = order[np.r_[True, np.diff(i[order]) > 0]] if len(order) else order
@@ -116,48 +134,48 @@ def nearest_of_other_owner(places: DataFrame) -> DataFrame:
     corners = blocks.select("block", "low", "high", "one_owner", "several").toPandas()
     if corners.empty:
         return places.select("owner", "lat", "lon", F.lit(None).cast("struct<metres:double,number:bigint,owner:string>").alias("rival"))
+    first_owner, owners = pd.factorize(corners.one_owner)
     shared = blocks.sparkSession.sparkContext.broadcast((
-        corners.block.to_numpy(), np.stack(corners.low), np.stack(corners.high), corners.one_owner.to_numpy(), corners.several.to_numpy(),
+        corners.block.to_numpy(), np.stack(corners.low), np.stack(corners.high), first_owner, corners.several.to_numpy(),
+        {owner: i for i, owner in enumerate(owners)},
     ))
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, low, high, one_owner, several = shared.value
+        ids, low, high, first_owner, several, known = shared.value
         for frame in frames:
             for row in frame.itertuples():
                 mine = _Places(row.lat, row.lon, row.owner, row.number)
                 at_most = np.full(len(mine.lat), np.inf)
-                place, _, metres = mine.nearest_other(mine)
+                place, _, metres = mine.nearest_other(mine, mine.reach_along_curve())
                 at_most[place] = 2 * np.sin(metres / EARTH_RADIUS_M / 2)
                 far = np.sqrt((np.maximum(np.abs(high - row.low), np.abs(row.high - low)) ** 2).sum(axis=1))
-                has_rival = {}
-                for owner in set(row.owner):
-                    has_rival[owner] = several | (one_owner != owner)
-                    if has_rival[owner].any():
-                        same = mine.owner == owner
-                        at_most[same] = np.minimum(at_most[same], far[has_rival[owner]].min())
-                rivals = np.stack([has_rival[o] for o in row.owner])
+                owner, owners = pd.factorize(mine.owner)
+                has_rival = np.stack([several | (first_owner != known.get(o, -1)) for o in owners])
+                for i, rivals in enumerate(has_rival):
+                    if rivals.any():
+                        at_most[owner == i] = np.minimum(at_most[owner == i], far[rivals].min())
                 between = np.maximum(0, np.maximum(low - row.high, row.low - high))
                 reach = at_most[np.isfinite(at_most)].max(initial=-1) + SLACK
                 for b in np.flatnonzero(np.sqrt((between**2).sum(axis=1)) <= reach):
                     gap = np.maximum(0, np.maximum(low[b] - mine.point, mine.point - high[b]))
-                    asks = (np.sqrt((gap**2).sum(axis=1)) <= at_most + SLACK) & rivals[:, b]
+                    asks = (np.sqrt((gap**2).sum(axis=1)) <= at_most + SLACK) & has_rival[owner, b]
                     if asks.any():
-                        content = [np.asarray(x)[asks].tolist() for x in (row.lat, row.lon, row.owner, row.number)]
-                        yield pd.DataFrame([[ids[b], *content]], columns=["block", "my_lat", "my_lon", "my_owner", "my_number"])
+                        content = [np.asarray(x)[asks].tolist() for x in (row.lat, row.lon, row.owner, row.number, at_most)]
+                        yield pd.DataFrame([[ids[b], *content]], columns=["block", "my_lat", "my_lon", "my_owner", "my_number", "my_reach"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 mine = _Places(row.my_lat, row.my_lon, row.my_owner, row.my_number)
                 theirs = _Places(row.lat, row.lon, row.owner, row.number)
-                place, other, metres = mine.nearest_other(theirs)
+                place, other, metres = mine.nearest_other(theirs, np.asarray(row.my_reach, float))
                 yield pd.DataFrame({
                     "owner": mine.owner[place], "lat": np.asarray(row.my_lat)[place], "lon": np.asarray(row.my_lon)[place],
                     "metres": metres, "number": theirs.number[other], "rival_owner": theirs.owner[other],
                 })
 
     asked = blocks.select("lat", "lon", "owner", "number", "low", "high").mapInPandas(
-        ask, "block bigint, my_lat array<double>, my_lon array<double>, my_owner array<string>, my_number array<bigint>",
+        ask, "block bigint, my_lat array<double>, my_lon array<double>, my_owner array<string>, my_number array<bigint>, my_reach array<double>",
     )
     met = asked.join(blocks.select("block", "lat", "lon", "owner", "number"), "block")
     near = met.mapInPandas(compare, "owner string, lat double, lon double, metres double, number bigint, rival_owner string")

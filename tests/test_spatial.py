@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from celltally.operators import clusters, spatial
@@ -104,3 +105,12 @@ def test_sites_match_all_pairs(spark, monkeypatch, pack):
     found = [tuple(r) for r in physical_sites(frame.repartition(3)).collect()]
     assert len(found) == len(set(found)) and set(found) == sites_by_all_pairs(rows)
     assert physical_sites(frame.limit(0)).collect() == []
+
+
+def test_places_within_reach_give_the_same_neighbours():
+    steps = np.arange(1500)
+    places = spatial._Places(-10 + steps * 1e-3, -50 + np.sin(steps), np.array(["a", "b", "c"], object)[steps // 7 % 3], steps)
+    reach = places.reach_along_curve()
+    everywhere = places.nearest_other(places, np.full(len(reach), np.inf))
+    assert all(np.array_equal(x, y) for x, y in zip(places.nearest_other(places, reach), everywhere))
+    assert len(everywhere[0]) == len(steps) and np.isfinite(reach).all()
