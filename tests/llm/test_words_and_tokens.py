@@ -149,6 +149,16 @@ def test_small_memory_gives_the_same_tokens(vocabulary, monkeypatch):
     assert [small.encode(w) for w in words * 2] == expected * 2
 
 
+def test_many_different_words_are_encoded_without_a_state_for_each(vocabulary):
+    draw = random.Random(3)  # words made up for the test
+    words = list({" " + "".join(draw.choice(["th", "on", "ing", "é", "漢", "er", "\0", "q"]) for _ in range(draw.randint(1, 9))) for _ in range(5_000)})
+    ranks = byte_pairs._ranks(vocabulary)
+    known = byte_pairs._Matches(byte_pairs.Transducer(ranks))
+    other = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    assert known.encode([[w] for w in words]) == [np.array(other.encode_ordinary(w), "<u4").tobytes() for w in words]
+    assert len(known.machine.states) == 1
+
+
 def test_decoding_in_pieces_holds_back_unfinished_characters():
     raw = "é漢🙂x".encode()
     assert list(byte_pairs.decode_stream(raw[i : i + 1] for i in range(len(raw)))) == ["", "é", "", "", "漢", "", "", "", "🙂", "x", ""]
